@@ -114,3 +114,32 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
     """The first ``k`` rows of each group by ``order`` (Catalyst adds a group limit)."""
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+
+
+def group_positions(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                    name: str = "position", n_buckets: int = 64) -> DataFrame:
+    """0-based position of each row inside its group, ordered by ``order_cols``.
+
+    A large group is cut into value ranges of its first order column
+    (approximate quantile cuts, at most ``n_buckets`` per group), each
+    range is numbered in its own task, and range sizes become offsets.
+    """
+    lead = order_cols[0]
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = df.groupBy(*group_cols).agg(
+        F.percentile_approx(F.col(lead).cast("double"), F.array(*[F.lit(p) for p in probs]),
+                            10_000).alias("_cuts"))
+    joined = join_lookup(df, cuts, group_cols)
+    b = joined.withColumn(
+        "_bucket", F.size(F.array_distinct(F.filter("_cuts", lambda c: c < F.col(lead)))))
+    b = b.drop("_cuts")
+    counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*group_cols).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*group_cols, "_bucket",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = join_lookup(b, offsets, [*group_cols, "_bucket"])
+    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
+    return (numbered
+            .withColumn(name, (F.row_number().over(inside) - 1 + F.col("_offset")).cast("long"))
+            .drop("_bucket", "_offset"))
