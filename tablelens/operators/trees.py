@@ -141,7 +141,12 @@ def tree_shap(prepared: DataFrame, tables: dict, features: list[str], keys: list
 
     schema = ", ".join(f"{k} {key_types[k]}" for k in keys) + \
         ", feature string, value double, shap double, base_value double"
-    return prepared.select(*keys, *features).mapInPandas(run, schema)
+    # Attribution costs far more per row than moving the row, so spread the
+    # rows over at least every core even when the input arrives in few partitions.
+    rows = prepared.select(*keys, *features)
+    spark = prepared.sparkSession
+    n_parts = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    return rows.repartition(n_parts).mapInPandas(run, schema)
 
 
 def gain_importance(spark: SparkSession, model, path: str) -> DataFrame:
