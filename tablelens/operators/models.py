@@ -37,6 +37,9 @@ from tablelens.operators.encode import Encoder, fit_encoder
 from tablelens.session import ship_package
 
 MAX_TREE_DEPTH = 30            # MLlib's cap; stands for "unlimited"
+# Caching node ids saves re-walking deep trees on every level but costs a
+# persisted, periodically checkpointed RDD per fit; worth it only for deep trees.
+DEEP_TREE = 10
 
 
 # ---------------------------------------------------------------- preparation
@@ -183,7 +186,7 @@ def fit_forest(df, features, label, n_trees=100, max_depth=12, min_leaf=1,
     est = RandomForestRegressor(
         featuresCol="_features", labelCol="_label", numTrees=int(n_trees), maxDepth=depth,
         minInstancesPerNode=int(min_leaf), featureSubsetStrategy=max_features, seed=seed,
-        maxBins=max_bins, maxMemoryInMB=1024, cacheNodeIds=True, subsamplingRate=1.0,
+        maxBins=max_bins, maxMemoryInMB=1024, cacheNodeIds=depth > DEEP_TREE, subsamplingRate=1.0,
         bootstrap=True)
     return MLlibModel(list(features), est.fit(_assemble(df, features, label)), "rf")
 
@@ -196,7 +199,8 @@ def fit_boosted(df, features, label, n_iter=100, learning_rate=0.1, max_depth=5,
     est = GBTRegressor(featuresCol="_features", labelCol="_label", maxIter=int(n_iter),
                        stepSize=float(learning_rate) / 2, maxDepth=depth,
                        minInstancesPerNode=int(min_leaf), subsamplingRate=float(subsample),
-                       seed=seed, maxBins=max_bins, maxMemoryInMB=512, cacheNodeIds=True)
+                       seed=seed, maxBins=max_bins, maxMemoryInMB=512,
+                       cacheNodeIds=depth > DEEP_TREE)
     return MLlibModel(list(features), est.fit(_assemble(df, features, label)), "gbt")
 
 
