@@ -288,18 +288,51 @@ def store_sales_blend_search(spark: SparkSession, base_dir: str,
     """Random search over the blend members' parameters (fold-mean RMSE per draw).
 
     Draw 0 is the untuned blend; it stays chosen unless a draw beats it.
+    Preparation is fitted once per fold, and each distinct (fold, member,
+    member parameters) is fitted once: a member whose parameters a draw
+    leaves unchanged is shared by every draw instead of being refitted.
     """
     members = top_members(spark, base_dir)
     sets, _rejected = draw_params(BLEND_GRID, members, draws)
     candidates = [{}] + sets
     exp = experiment(spark, base_dir)
-    results = V.run_parallel(
-        [lambda p=p: exp.fold_scores(blend_fitter(members, _member_params(p)),
-                                     list(range(FOLDS))) for p in candidates], parallelism=2)
+    folds = {}
+    for i in range(FOLDS):
+        train = exp.rows.where(F.col("fold") != i)
+        prep = MD.fit_preparation(train, NUMERIC, CATEGORICAL)
+        folds[i] = (prep, prep.transform(train, [*KEYS, LABEL]).cache(),
+                    exp.rows.where(F.col("fold") == i))
+
+    def key(i, member, params):
+        return i, member, json.dumps(params, sort_keys=True, default=str)
+
+    needed = {}
+    for p in candidates:
+        mp = _member_params(p)
+        for m in members:
+            for i in range(FOLDS):
+                needed[key(i, m, mp.get(m, {}))] = (i, m, mp.get(m, {}))
+    fits = V.run_parallel([
+        lambda i=i, m=m, params=params: MD.fit_model(m, folds[i][1], folds[i][0].features, LABEL,
+                                                     KEYS, **params)
+        for i, m, params in needed.values()])
+    fitted = dict(zip(needed, fits))
+
+    def fold_rmse(p, i):
+        mp = _member_params(p)
+        prep, _, held = folds[i]
+        blend = MD.BlendModel([fitted[key(i, m, mp.get(m, {}))] for m in members],
+                              list(prep.features))
+        return V.scores(blend.predict(prep.transform(held, [*KEYS, LABEL])), LABEL)["rmse"]
+
+    pairs = [(c, i) for c in range(len(candidates)) for i in range(FOLDS)]
+    scored = V.run_parallel([lambda c=c, i=i: fold_rmse(candidates[c], i) for c, i in pairs])
     rows = []
-    for i, (p, per_fold) in enumerate(zip(candidates, results)):
-        m, s = V.mean_std([f["rmse"] for f in per_fold])
-        rows.append([i, {k: str(v) for k, v in p.items()}, m, s])
+    for c, p in enumerate(candidates):
+        m, sd = V.mean_std([r for (cc, _), r in zip(pairs, scored) if cc == c])
+        rows.append([c, {k: str(v) for k, v in p.items()}, m, sd])
+    for _, prepared, _ in folds.values():
+        prepared.unpersist()
     best = min(range(len(rows)), key=lambda i: (rows[i][2], i))
     return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
                                  "draw int, params map<string,string>, cv_rmse_mean double, "
