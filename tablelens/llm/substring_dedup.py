@@ -28,7 +28,8 @@ STRETCH = 50
 _MASK = (1 << 64) - 1
 _ODD = 0x9E3779B97F4A7C15
 _PIECE = 1 << 20
-_BATCH = 1 << 25
+_BATCH = 1 << 24
+_ROWS = 20_000
 _NO_ID = (1 << 63) - 1
 
 
@@ -106,6 +107,11 @@ def _batch(names: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names.split())
 
 
+def _small(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Hand a long batch to Spark in short ones, which it holds in memory outside its heap."""
+    return (batch.slice(at, _ROWS) for at in range(0, batch.num_rows, _ROWS))
+
+
 def _first_digits(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Rows (digit, stretch, id, start). A stretch that a smaller id of the same batch holds too
     is a finding already and gets the negative number of its bytes as ``stretch``; so a very common
@@ -119,7 +125,8 @@ def _first_digits(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
         known = np.zeros(len(order), bool)
         known[order] = repeated
         digit = np.where(known, ids * np.int64(0x5851F42D4C957F2D), digit)
-        yield _batch("digit stretch id start", digit, np.where(known, -((whole & 63) + size - 1), whole), ids, start)
+        yield from _small(_batch("digit stretch id start", digit,
+                                 np.where(known, -((whole & 63) + size - 1), whole), ids, start))
 
     def pieces(batch):
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -181,14 +188,23 @@ def _second_digit(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
                      length[take])
 
 
+def _lists(column: pa.ListArray, *names: str) -> tuple[list[int], list[np.ndarray]]:
+    """Where each row's entries begin, and the fields of all entries as arrays."""
+    flat = column.flatten()
+    lengths = np.array([0, *(column.value_lengths().fill_null(0).to_numpy())])
+    return np.cumsum(lengths).tolist(), [flat.field(n).to_numpy() for n in names]
+
+
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each open stretch: rows (digit, id, start, text)."""
     for batch in batches:
-        for doc, text, spots in zip(*(c for c in batch.columns)):
-            text, spots = text.as_py() or b"", spots.as_py()
-            yield _batch("digit id start text", [s["digit"] for s in spots], [doc.as_py()] * len(spots),
-                         [s["start"] for s in spots],
-                         pa.array([text[s["start"]: s["start"] + s["length"]] for s in spots], pa.binary()))
+        begins, (digit, start, length) = _lists(batch.column(2), "digit", "start", "length")
+        first, last, texts = start.tolist(), (start + length).tolist(), []
+        for text, a, b in zip(batch.column(1), begins, begins[1:]):
+            text = text.as_py() or b""
+            texts += [text[i:j] for i, j in zip(first[a:b], last[a:b])]
+        ids = np.repeat(batch.column(0).to_numpy(), np.diff(begins))
+        yield from _small(_batch("digit id start text", digit, ids, start, pa.array(texts, pa.binary())))
 
 
 def _single_windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -213,16 +229,17 @@ def _single_windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each text's spans, sorted by start, out of it."""
     for batch in batches:
-        rows = []
-        for text, spans in zip(batch.column(1), batch.column(2)):
+        begins, (start, length) = _lists(batch.column(2), "start", "length")
+        first, last, rows = start.tolist(), (start + length).tolist(), []
+        for text, a, b in zip(batch.column(1), begins, begins[1:]):
             text, kept, at, n = text.as_py() or b"", [], 0, 0
-            for s in spans.as_py() or []:
-                start, end = s["start"], min(s["start"] + s["length"], len(text))
-                if start > at or not n:
-                    kept.append(text[at:start])
+            for i, j in zip(first[a:b], last[a:b]):
+                if i > at or not n:
+                    kept.append(text[at:i])
                     n += 1
-                at = max(at, end)
+                at = max(at, j)
             kept = b"".join([*kept, text[at:]])
             rows.append((len(text), len(text) - len(kept), n, kept))
         columns = list(zip(*rows)) or [[]] * 4
@@ -234,7 +251,8 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                              min_bytes: int = MIN_BYTES) -> DataFrame:
     """Remove every byte covered by a ``min_bytes`` string that also starts in a document with a
-    smaller id. Strings are judged on the input, not on what is left. Ids are whole numbers.
+    smaller id. Strings are judged on the input, not on what is left. Ids are whole numbers below
+    2^63 - 1.
 
     Returns one row per input row: ``id_col``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (removed runs) and ``kept`` (the remaining bytes; a cut may
@@ -248,11 +266,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col(id_col).cast("long").alias("own_id"),
-                        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
+    # Both joins below read the same two columns, so that they share one shuffle of the texts.
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
                         F.col(text_col).cast("binary").alias("text"))
     path = f"{work_dir(spark)}/repeated-passages-{uuid.uuid4().hex}"
-    (texts.select("id", "text").mapInArrow(lambda b: _first_digits(b, min_bytes),
+    (texts.mapInArrow(lambda b: _first_digits(b, min_bytes),
                                            "digit long, stretch long, id long, start long")
      .repartition("digit").sortWithinPartitions("digit")
      .mapInArrow(lambda b: _second_digit(b, min_bytes), "digit long, id long, start long, length long")
@@ -267,6 +285,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spans = (found.where("digit is null").select("id", "start", "length").union(single)
              .groupBy(F.col("id").alias("at_id"))
              .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans")))
-    return (texts.join(spans, F.col("id") == F.col("at_id"), "left").select("own_id", "text", "spans")
+    return (texts.join(spans, F.col("id") == F.col("at_id"), "left").select("id", "text", "spans")
             .mapInArrow(_remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumnRenamed("id", id_col))
+            .select(F.nullif("id", F.lit(_NO_ID)).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept"))
