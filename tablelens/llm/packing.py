@@ -40,7 +40,7 @@ class WordTokens:
     it. Ids are little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, limit: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         from tokenizers import Tokenizer
 

@@ -30,7 +30,7 @@ def wide_hash(value: Column) -> tuple[Column, Column]:
 class Memo(dict):
     """A dict that computes missing values and forgets all of them once it is full."""
 
-    def __init__(self, compute, limit: int = 1_000_000):
+    def __init__(self, compute, limit: int = 400_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words that tell toxic from
-harmless examples. A block-max inverted index finds the examples with the
+Examples and texts are TF-IDF vectors over the words and word beginnings
+that tell toxic from harmless examples. A block-max inverted index finds the examples with the
 highest cosine exactly: examples lie in blocks, each with its largest
 weight per word; blocks whose upper bound can't reach the best examples
 found so far are never opened. The nearest examples vote, closer ones with
@@ -20,22 +20,51 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.text import WORD, WORD_SQL, Memo, lower_ascii
+from tablelens.llm.text import WORD, Memo
 from tablelens.session import cut_lineage, ship_package
 
 #: Labelled texts that become examples, chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
-#: Words in the vectors at most, and the chi-square value from which a word counts as telling.
+#: Terms in the vectors at most. A term is telling from this chi-square value on, if it also has
+#: this share of the most telling term's.
 MAX_TERMS = 256
-MIN_CHI_SQUARE = 25.0
+MIN_CHI_SQUARE = 30.0
+MIN_SHARE = 0.05
+#: Lengths in bytes of the word beginnings that are terms beside whole words.
+STEMS = (4, 5, 6, 7)
 NEIGHBOURS = 15
 BLOCK = 64
 
 
-def term_counts(text: bytes | None, terms: dict[bytes, int]) -> tuple[tuple[int, int], ...]:
-    """How often each indexed word occurs in the whole text, as sorted (term, count) pairs."""
-    found = [terms[w] for w in WORD.findall((text or b"").lower()) if w in terms]
-    return tuple(sorted(Counter(found).items()))
+def word_terms(word: bytes) -> list[bytes]:
+    """A word and its beginnings; a dash marks that more letters follow."""
+    return [word, *(word[:n] + b"-" for n in STEMS if len(word) > n)]
+
+
+def repeated_terms(counts: Counter) -> Iterator[tuple[bytes, int]]:
+    """Terms with their counts; one that repeats is also a term of its own, twice and thrice.
+
+    A word beginning may turn up once by chance, so its repetition tells more.
+    """
+    for term, n in counts.items():
+        yield term, n
+        for times in range(2, min(n, 3) + 1):
+            yield b"%s*%d" % (term, times), 1
+
+
+class TermCounter:
+    """Counts the indexed terms of whole texts."""
+
+    def __init__(self, terms: dict[bytes, int]):
+        self.terms = terms
+        plain = {t.partition(b"*")[0] for t in terms}
+        self.known = Memo(lambda word: [t for t in word_terms(word) if t in plain])
+
+    def __call__(self, text: bytes | None) -> tuple[tuple[int, int], ...]:
+        """Sorted (term number, count) pairs."""
+        known, terms = self.known, self.terms
+        found = Counter(t for w in WORD.findall((text or b"").lower()) if known[w] for t in known[w])
+        return tuple(sorted((terms[t], n) for t, n in repeated_terms(found) if t in terms))
 
 
 @dataclass
@@ -89,9 +118,25 @@ class ToxicityIndex:
         return float(np.clip(vote @ self.toxic[rows] / vote.sum(), 0, 1)), self.ids[rows].tolist()
 
 
+def _term_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many examples of a batch hold each term, and how many of these are toxic."""
+    for batch in batches:
+        seen, hits = Counter(), Counter()
+        for toxic, text in zip(batch.column(1).to_pylist(), batch.column(2)):
+            words = WORD.findall((text.as_py() or b"").lower())
+            terms = [t for t, _ in repeated_terms(Counter(t for w in words for t in word_terms(w)))]
+            seen.update(terms)
+            if toxic:
+                hits.update(terms)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64()),
+             pa.array([hits[t] for t in seen], pa.int64())], ["term", "seen", "hits"])
+
+
 def _vectors(batches: Iterable[pa.RecordBatch], terms: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    count = TermCounter(terms)
     for batch in batches:
-        counts = [term_counts(t.as_py(), terms) for t in batch.column(2)]
+        counts = [count(t.as_py()) for t in batch.column(2)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array([[t for t, _ in c] for c in counts], pa.list_(pa.int32())),
              pa.array([[n for _, n in c] for c in counts], pa.list_(pa.int32()))], ["id", "toxic", "terms", "counts"])
@@ -101,36 +146,36 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic", *, max_examples: int = MAX_EXAMPLES) -> ToxicityIndex:
     """Index up to ``max_examples`` whole texts that ``labels`` marks toxic (1) or not (0).
 
-    Null labels, and labels without a document, teach nothing. Without any
-    example every text scores 0.5.
+    Null labels, and labels without a document, teach nothing; equal texts
+    teach once. Without any example every text scores 0.5.
     """
     ship_package(docs.sparkSession)
     chosen = (labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("toxic"))
               .where("toxic is not null and id is not null")
               .orderBy(F.xxhash64("id"), "id", "toxic").limit(max_examples))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    examples = cut_lineage(texts.join(F.broadcast(chosen), "id"))  # max_examples rows
-    words = F.array_distinct(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(WORD_SQL), F.lit(0)))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    examples = cut_lineage(texts.join(F.broadcast(chosen), "id")  # max_examples rows
+                           .select("id", "toxic", "text").dropDuplicates(["text"]))
     size = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     n, bad = float(size[0]), float(size[1])
     if not n:
         return ToxicityIndex({}, np.zeros(0), np.zeros((0, 0), np.float32), np.zeros(0), np.zeros(0), 0.5)
     seen, hits = F.col("seen"), F.col("hits")
     spread = F.greatest(seen * (n - seen) * bad * (n - bad), F.lit(1e-9))
-    telling = (examples.select("toxic", F.explode(words).alias("word")).groupBy("word")
-               .agg(F.count(F.lit(1)).cast("double").alias("seen"), F.sum("toxic").cast("double").alias("hits"))
+    telling = (examples.mapInArrow(_term_totals, "term binary, seen long, hits long").groupBy("term")
+               .agg(F.sum("seen").cast("double").alias("seen"), F.sum("hits").cast("double").alias("hits"))
                .withColumn("chi_square", n * (hits * n - seen * bad) ** 2 / spread)
                .where(F.col("chi_square") >= MIN_CHI_SQUARE)
-               .orderBy(F.desc("chi_square"), "word").limit(MAX_TERMS).collect())
-    terms = {r["word"].encode(): i for i, r in enumerate(telling)}
+               .orderBy(F.desc("chi_square"), "term").limit(MAX_TERMS).collect())
+    telling = [r for r in telling if r["chi_square"] >= MIN_SHARE * telling[0]["chi_square"]]
+    terms = {bytes(r["term"]): i for i, r in enumerate(telling)}
     idf = np.log((1 + n) / np.array([r["seen"] for r in telling], float))
-    rows = (examples.select("id", "toxic", F.col("text").cast("binary"))
-            .mapInArrow(lambda b: _vectors(b, terms), "id long, toxic int, terms array<int>, counts array<int>")
+    rows = (examples.mapInArrow(lambda b: _vectors(b, terms), "id long, toxic int, terms array<int>, counts array<int>")
             .toPandas())
     rows = rows.assign(key=[tuple(t) for t in rows["terms"]]).sort_values(["key", "id"])
     empty = rows["key"].map(len) == 0
     prior = (rows["toxic"][empty].sum() + bad / n) / (empty.sum() + 1)
-    rows = rows[~empty]  # without an indexed word an example is near to no text
+    rows = rows[~empty]  # without an indexed term an example is near to no text
     index = ToxicityIndex(terms, idf, np.zeros((len(rows), len(terms)), np.float32),
                           rows["toxic"].to_numpy(float), rows["id"].to_numpy(), float(prior))
     for i, (at, counts) in enumerate(zip(rows["terms"], rows["counts"])):
@@ -143,8 +188,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 def toxicity(docs: DataFrame, index: ToxicityIndex, text: Column) -> Column:
     """A struct column (score, evidence) for ``text``: 0 to 1, and the nearest examples' ids.
 
-    A text without indexed words, a null or empty one too, has no neighbour
-    and scores the share of toxic examples among those without such words.
+    A text without indexed terms, a null or empty one too, has no neighbour
+    and scores the share of toxic examples among those without such terms.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -153,8 +198,8 @@ def toxicity(docs: DataFrame, index: ToxicityIndex, text: Column) -> Column:
     @F.pandas_udf("score double, evidence array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
-        known = Memo(model.score, 10_000)  # many texts hold the same few words
-        return pd.DataFrame([known[term_counts(t, model.terms)] for t in texts],
+        known, count = Memo(model.score, 10_000), TermCounter(model.terms)  # many texts hold the same terms
+        return pd.DataFrame([known[count(t)] for t in texts],
                             columns=["score", "evidence"])
 
     return score(text.cast("binary"))
