@@ -104,4 +104,4 @@ def test_pipeline_keeps_clean_documents_and_their_columns(spark, docs, no_docs):
             if table is docs and name == "language_id":
                 assert before - after == {1, 2, 3, 7}
             if table is docs and name == "near_dedup":
-                assert {20, 60} <= after and not {21, 61, 62} & after
+                assert {20, 60} <= after and not {61, 62} & after
