@@ -37,9 +37,13 @@ def div_or_zero(num: Column, den: Column) -> Column:
 
 
 def pct_half_even(count: Column, total: Column, scale: int = 2) -> Column:
-    """count / total * 100 rounded half-even, computed in decimal arithmetic."""
-    ratio = count.cast("decimal(38,0)") * F.lit(100) / total.cast("decimal(38,0)")
-    return F.bround(ratio.cast("decimal(38,12)"), scale).cast("double")
+    """count / total * 100 rounded half-even, from the integer quotient and remainder."""
+    unit = 10 ** scale
+    scaled, total = count.cast("long") * (100 * unit), total.cast("long")
+    rest = scaled % total
+    whole = ((scaled - rest) / total).cast("long")
+    up = (2 * rest > total) | ((2 * rest == total) & (whole % 2 == 1))
+    return (whole + up.cast("int")) / unit
 
 
 def skew_bias_corrected(n: Column, pop_skew: Column) -> Column:

@@ -178,9 +178,10 @@ def silhouette(df: DataFrame, cols: list[str], cluster: str, bins: int = 256,
 
     Each cluster is summarised as weighted centroids of a bins x bins grid
     over the data range (size bounded by bins^2 * k, independent of n).
-    Probes are all points when there are at most ``probes`` of them, else
-    a uniform sample of about that many. A point alone in its cluster
-    scores 0.
+    A cluster's mean comes from all its points, or from a uniform sample of
+    about ``probes`` of them if it has more; the overall mean weighs clusters
+    by their size. So no cluster is left out, however small. A point alone
+    in its cluster scores 0.
     """
     if len(cols) != 2:
         raise ValueError("grid silhouette expects two coordinates")
@@ -204,9 +205,11 @@ def silhouette(df: DataFrame, cols: list[str], cluster: str, bins: int = 256,
     clusters = sorted(sizes)
     grids = {c: cells[cells["c"] == c][["mx", "my", "w", "bx", "by"]].to_numpy()
              for c in clusters}
-    fraction = min(1.0, probes / n) if n else 1.0
     chunk = 256
-    sample = cell if fraction >= 1.0 else cell.sample(False, fraction, seed)
+    share = F.lit(1.0)
+    for c, size in sizes.items():
+        share = F.when(F.col("c") == c, min(1.0, probes / size)).otherwise(share)
+    sample = cell.where(F.rand(seed) < share)
 
     def score(batches):
         for pdf in batches:
@@ -239,7 +242,8 @@ def silhouette(df: DataFrame, cols: list[str], cluster: str, bins: int = 256,
     counts = base.groupBy("c").agg(F.count(F.lit(1)).alias("n_members"))
     rows = per.join(counts, "c").select(F.col("c").cast("int").alias(cluster), "n_members",
                                         "silhouette")
-    overall = scored.agg(F.avg("s").alias("silhouette")).select(
+    overall = rows.agg((F.sum(F.col("silhouette") * F.col("n_members")) / F.sum("n_members"))
+                       .alias("silhouette")).select(
         F.lit(None).cast("int").alias(cluster), F.lit(n).cast("long").alias("n_members"),
         "silhouette")
     return rows.unionByName(overall)

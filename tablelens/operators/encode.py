@@ -51,7 +51,9 @@ class Encoder:
         return [e for c in self.levels for e in self.columns(c)]
 
 
-def fit_encoder(df: DataFrame, cols: list[str]) -> Encoder:
+def fit_encoder(df: DataFrame, cols: list[str],
+                declared: dict[str, list[str]] | None = None) -> Encoder:
+    """Learn fill values and levels; ``declared`` levels exist even if no row has them."""
     fill = modes(df, cols)
     levels = {}
     for c in cols:
@@ -60,5 +62,5 @@ def fit_encoder(df: DataFrame, cols: list[str]) -> Encoder:
         got = vals.limit(MAX_LEVELS + 1).collect()
         if len(got) > MAX_LEVELS:
             raise ValueError(f"{c} has more than {MAX_LEVELS} levels; not categorical")
-        levels[c] = sorted(r.v for r in got)
+        levels[c] = sorted({r.v for r in got} | set((declared or {}).get(c, ())))
     return Encoder(levels, fill)

@@ -144,15 +144,19 @@ def binary_scores(df: DataFrame, label: str = "label", prediction: str = "predic
 
 def pseudo_r2(df: DataFrame, label: str = "label", score: str = "probability",
               by: list[str] | None = None) -> DataFrame:
-    """Log-likelihood, that of the base rate, and McFadden's 1 - ll / ll_null."""
+    """Log-likelihood, that of the base rate, and McFadden's 1 - ll / ll_null.
+
+    A group with one class only has ll_null 0 and a null pseudo R2.
+    """
     by = by or []
     p = F.least(F.greatest(F.col(score), F.lit(CLIP)), F.lit(1 - CLIP))
     y = F.col(label)
     agg = df.groupBy(*by).agg(
         F.sum(y * F.log(p) + (1 - y) * F.log(1 - p)).alias("ll"),
         F.sum(y).alias("_pos"), F.count(F.lit(1)).alias("_n"))
-    rate = F.least(F.greatest(F.col("_pos") / F.col("_n"), F.lit(CLIP)), F.lit(1 - CLIP))
-    ll_null = F.col("_pos") * F.log(rate) + (F.col("_n") - F.col("_pos")) * F.log(1 - rate)
+    rate, neg = F.col("_pos") / F.col("_n"), F.col("_n") - F.col("_pos")
+    ll_null = (F.when(F.col("_pos") > 0, F.col("_pos") * F.log(rate)).otherwise(0.0)
+               + F.when(neg > 0, neg * F.log(1 - rate)).otherwise(0.0))
     return agg.select(*by, "ll", ll_null.alias("ll_null")).select(
         *by, "ll", "ll_null",
         F.when(F.col("ll_null") != 0, 1 - F.col("ll") / F.col("ll_null")).alias("pseudo_r2"))
@@ -160,10 +164,13 @@ def pseudo_r2(df: DataFrame, label: str = "label", score: str = "probability",
 
 def fold_rmse(df: DataFrame, label: str = "label", prediction: str = "prediction",
               by: list[str] | None = None, fold: str = "fold") -> DataFrame:
-    """RMSE per group and fold, then mean and population std over folds."""
+    """RMSE per group and fold, then mean and population std over folds.
+
+    Rows without a fold belong to none and are left out.
+    """
     by = by or []
     err = F.col(label) - F.col(prediction)
-    per_fold = df.where(present(label, prediction)).groupBy(*by, fold).agg(
+    per_fold = df.where(present(label, prediction) & F.col(fold).isNotNull()).groupBy(*by, fold).agg(
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
     summary = per_fold.groupBy(*by).agg(
         F.avg("rmse").alias("rmse_mean"), F.stddev_pop("rmse").alias("rmse_std"))

@@ -181,7 +181,7 @@ def fit_tree(df, features, label, max_depth=5, seed=52, max_bins=256) -> MLlibMo
 
 
 def fit_forest(df, features, label, n_trees=100, max_depth=12, min_leaf=1,
-               max_features="all", seed=52, max_bins=256) -> MLlibModel:
+               max_features="all", seed=52, max_bins=32) -> MLlibModel:
     depth = MAX_TREE_DEPTH if max_depth is None else int(max_depth)
     est = RandomForestRegressor(
         featuresCol="_features", labelCol="_label", numTrees=int(n_trees), maxDepth=depth,
@@ -304,16 +304,17 @@ def fit_knn(df: DataFrame, features: list[str], label: str, tie_keys: list[str],
 @dataclass
 class SvrModel(Fitted):
     features: list[str]
-    omega: np.ndarray
-    phase: np.ndarray
-    weights: np.ndarray        # D random-feature weights then the intercept
+    landmarks: np.ndarray
+    whiten: np.ndarray         # turns kernel values at the landmarks into features
+    gamma: float
+    weights: np.ndarray        # a weight per feature, then the intercept
     y_mean: float
     y_std: float
     name: str = "svr"
 
     def _phi(self, x: np.ndarray) -> np.ndarray:
-        d = self.omega.shape[1]
-        return np.sqrt(2.0 / d) * np.cos(x @ self.omega + self.phase)
+        d2 = ((x ** 2).sum(1)[:, None] + (self.landmarks ** 2).sum(1) - 2 * x @ self.landmarks.T)
+        return np.exp(-self.gamma * np.maximum(d2, 0)) @ self.whiten
 
     def predict(self, df: DataFrame) -> DataFrame:
         ship_package(df.sparkSession)
@@ -333,9 +334,12 @@ class SvrModel(Fitted):
 
 
 def fit_svr(df: DataFrame, features: list[str], label: str, c: float = 1.0,
-            epsilon: float = 0.1, gamma: float | str = "scale", n_components: int = 256,
-            seed: int = 52, smooth: float = 0.01, max_iter: int = 50) -> SvrModel:
-    """RBF-kernel SVR on z-scored labels via random Fourier features.
+            epsilon: float = 0.1, gamma: float | str = "scale", n_landmarks: int = 2000,
+            seed: int = 52, smooth: float = 0.01, max_iter: int = 30) -> SvrModel:
+    """RBF-kernel SVR on z-scored labels, with the kernel projected on landmark rows.
+
+    The projection is exact while there are no more than ``n_landmarks``
+    training rows, and the usual Nystroem approximation beyond.
 
     Minimises 1/2 ||w||^2 + C sum L(y - phi(x) w - b) where L is the
     epsilon-insensitive loss with its corners rounded over ``smooth``.
@@ -354,14 +358,16 @@ def fit_svr(df: DataFrame, features: list[str], label: str, c: float = 1.0,
         gamma = 1.0 / (p * pooled) if pooled > 0 else 1.0
     elif gamma == "auto":
         gamma = 1.0 / p
-    rng = np.random.default_rng(seed)
-    omega = rng.normal(0.0, math.sqrt(2 * float(gamma)), (p, n_components))
-    phase = rng.uniform(0, 2 * math.pi, n_components)
-    model = SvrModel(list(features), omega, phase, np.zeros(n_components + 1), y_mean, y_std)
+    chosen = df.select(*features).distinct().orderBy(F.xxhash64(F.lit(seed), *features), *features)
+    marks = chosen.limit(n_landmarks).toPandas().to_numpy(float)
+    model = SvrModel(list(features), marks, np.eye(len(marks)), float(gamma), np.zeros(0), y_mean, y_std)
+    values, vectors = np.linalg.eigh(model._phi(marks))
+    real = values > 1e-8 * values.max()
+    model.whiten = vectors[:, real] / np.sqrt(values[real])
     data = df.select(*features, ((F.col(label) - y_mean) / y_std).alias("_y")).cache()
-    D = n_components + 1
+    D = int(real.sum()) + 1
 
-    def pass_over(w):
+    def pass_over(w, smooth):
         def part(batches):
             g = np.zeros(D)
             h = np.zeros((D, D))
@@ -389,21 +395,19 @@ def fit_svr(df: DataFrame, features: list[str], label: str, c: float = 1.0,
                 np.diag(reg + 1e-8) + c * h)
 
     w = np.zeros(D)
-    fw, gw, hw = pass_over(w)
-    for _ in range(max_iter):
-        step = np.linalg.solve(hw, -gw)
-        t = 1.0
-        improved = False
-        while t > 1e-4:
-            cand = w + t * step
-            fc, gc, hc = pass_over(cand)
-            if fc <= fw - 1e-12:
-                w, fw, gw, hw = cand, fc, gc, hc
-                improved = True
+    # Newton steps need rows inside the rounded corners, so these start wide and narrow down.
+    for rounding in (1.0, 0.1, smooth):
+        fw, gw, hw = pass_over(w, rounding)
+        for _ in range(max_iter):
+            step, t, before = np.linalg.solve(hw, -gw), 1.0, fw
+            while t > 1e-4:
+                fc, gc, hc = pass_over(w + t * step, rounding)
+                if fc < fw:
+                    w, fw, gw, hw = w + t * step, fc, gc, hc
+                    break
+                t /= 4
+            if before - fw < 1e-6 * before:
                 break
-            t /= 4
-        if not improved or np.abs(t * step).max() < 1e-7:
-            break
     data.unpersist()
     model.weights = w
     return model

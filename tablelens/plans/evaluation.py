@@ -136,14 +136,14 @@ PSEUDO_R2_SQL = f"""
 WITH r AS (SELECT model, label, least(greatest(probability, 1e-15), 1 - 1e-15) AS p FROM {_BIN} b),
 a AS (SELECT model, sum(label * ln(p) + (1 - label) * ln(1 - p)) AS ll, sum(label) AS pos,
         count(*) AS n FROM r GROUP BY model),
-b AS (SELECT *, least(greatest(pos / n, 1e-15), 1 - 1e-15) AS rate FROM a),
-c AS (SELECT model, ll, pos * ln(rate) + (n - pos) * ln(1 - rate) AS ll_null FROM b)
+c AS (SELECT model, ll, CASE WHEN pos > 0 AND pos < n THEN pos * ln(pos / n) + (n - pos) * ln(1 - pos / n)
+        ELSE 0 END AS ll_null FROM a)
 SELECT model, ll, ll_null, CASE WHEN ll_null <> 0 THEN 1 - ll / ll_null END AS pseudo_r2 FROM c
 """
 
 CV_FOLD_SCORES_SQL = f"""
 WITH f AS (SELECT model, fold, count(*) AS n, sqrt(avg((label - prediction) ^ 2)) AS rmse
-           FROM {_REG} r WHERE split = 'cv' GROUP BY model, fold)
+           FROM {_REG} r WHERE split = 'cv' AND fold IS NOT NULL GROUP BY model, fold)
 SELECT model, CAST(fold AS INTEGER) AS fold, n, rmse, CAST(NULL AS DOUBLE) AS rmse_mean,
        CAST(NULL AS DOUBLE) AS rmse_std FROM f
 UNION ALL

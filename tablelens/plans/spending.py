@@ -358,6 +358,18 @@ def card_spend_affinity_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("txn_id", "district", "industry", "amount", "affinity")
 
 
+def card_spend_loadings_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid record with the chosen factors' loadings of its industry, factor 1 first."""
+    sf = spend_factors(spark, base_dir)
+    rows = [(c, [float(x) for x in v[:sf.k]]) for c, v in zip(sf.matrix.industries, sf.loadings())]
+    loadings = spark.createDataFrame(rows, "industry string, loadings array<double>")
+    valid = valid_spend(load_classified(spark, base_dir),
+                        ["txn_id", "district", "industry", "amount"])
+    # One row per known industry.
+    return valid.join(F.broadcast(loadings), "industry").select(
+        "txn_id", "district", "industry", "amount", "loadings")
+
+
 def industry_top_loadings(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
     """Per chosen factor, the ``n`` industries with the largest absolute loadings."""
     sf = spend_factors(spark, base_dir)

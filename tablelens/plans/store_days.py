@@ -82,9 +82,12 @@ def store_days_skew_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return skew_profile(current_reports(spark, base_dir), SKEW_FIELDS)
 
 
+FLAG_LEVELS = {"weekend": ["N", "Y"], "holiday": ["N", "Y"]}
+
+
 def store_days_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = current_reports(spark, base_dir)
-    enc = fit_encoder(cur, ["weekend", "holiday"])
+    enc = fit_encoder(cur, list(FLAG_LEVELS), FLAG_LEVELS)
     return cur.select(*KEYS, *enc.all_columns())
 
 

@@ -341,19 +341,22 @@ def store_sales_blend_search(spark: SparkSession, base_dir: str,
 
 # ---------------------------------------------------------------- learning curves
 
-def curve_frame(spark, base_dir) -> DataFrame:
-    """All labelled rows in five contiguous date-ordered folds."""
+def curve_frame(spark, base_dir, all_rows: bool = False) -> DataFrame:
+    """Training rows, or all labelled rows, in five contiguous date-ordered folds."""
+    if not all_rows:
+        return experiment(spark, base_dir).rows
+
     def make():
         rows = labelled_reports(spark, base_dir).select(*KEYS, LABEL, *NUMERIC, *CATEGORICAL)
         return cut_lineage(contiguous_folds(rows, ["sale_date", "store_id"], day_bucket(), FOLDS))
     return _memo(spark, base_dir, "curve_rows", make)
 
 
-def learning_curve(spark, base_dir, name: str, params: dict) -> list[tuple]:
-    key = f"curve:{name}:{json.dumps(params, sort_keys=True, default=str)}"
+def learning_curve(spark, base_dir, name: str, params: dict, all_rows: bool = False) -> list[tuple]:
+    key = f"curve:{all_rows}:{name}:{json.dumps(params, sort_keys=True, default=str)}"
 
     def make():
-        rows = curve_frame(spark, base_dir)
+        rows = curve_frame(spark, base_dir, all_rows)
         sizes_by_fold = {r.fold: r["count"] for r in rows.groupBy("fold").count().collect()}
         n = sum(sizes_by_fold.values())
         sizes = V.curve_sizes(n - sizes_by_fold[0])
@@ -393,8 +396,8 @@ def store_sales_learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
                                         "cv_std double")
 
 
-def _diagnose(spark, base_dir, curve) -> tuple:
-    var = curve_frame(spark, base_dir).agg(F.var_pop(LABEL)).first()[0]
+def _diagnose(spark, base_dir, curve, all_rows: bool = False) -> tuple:
+    var = curve_frame(spark, base_dir, all_rows).agg(F.var_pop(LABEL)).first()[0]
     baseline = math.sqrt(0.9 * var)
     last, prev = curve[-1], curve[-2] if len(curve) > 1 else curve[-1]
     gap, variability, verdict = V.regression_verdict(
@@ -416,8 +419,8 @@ def store_sales_score_report(spark: SparkSession, base_dir: str) -> DataFrame:
     exp, prep, model = fit_on_training(spark, base_dir, "rf", **params)
     pred = exp.predict(prep, model, _test_rows(spark, base_dir))
     s = V.scores(pred, LABEL)
-    curve = learning_curve(spark, base_dir, "rf", params)
-    tr, cv, cs, gap, var, verdict = _diagnose(spark, base_dir, curve)
+    curve = learning_curve(spark, base_dir, "rf", params, all_rows=True)
+    tr, cv, cs, gap, var, verdict = _diagnose(spark, base_dir, curve, all_rows=True)
     return spark.createDataFrame(
         [("rf", s["r2"], s["mae"], s["mse"], s["rmse"], s["mape"], s["mpe"], tr, cv, cs, gap,
           var, verdict)],

@@ -80,3 +80,19 @@ def test_auc_brute_force(spark):
     neg = [p for y, p in rows if y == 0]
     wins = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg)
     assert got == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+
+
+def test_one_class_has_no_pseudo_r2_and_missing_folds_are_left_out(spark):
+    from tablelens.functions.columns import pct_half_even
+    from tablelens.operators.metrics import fold_rmse, pseudo_r2
+
+    # Made-up scores of a model that saw one class only.
+    one = spark.createDataFrame([(1.0, 0.9), (1.0, 0.8)], "label double, probability double")
+    row = pseudo_r2(one).first()
+    assert row["ll_null"] == 0 and row["pseudo_r2"] is None
+    folds = spark.createDataFrame([(1.0, 2.0, 0), (1.0, 4.0, None)], "label double, prediction double, fold int")
+    assert sorted((r["fold"] is None, r["rmse"], r["rmse_mean"]) for r in fold_rmse(folds).collect()) == [
+        (False, 1.0, None), (True, None, 1.0)]
+    counts = spark.createDataFrame([(333349999, 1000000000), (1, 800), (3, 800), (1, 1), (0, 7)], "n long, total long")
+    got = [r[0] for r in counts.select(pct_half_even(counts["n"], counts["total"])).collect()]
+    assert got == [33.33, 0.12, 0.38, 100.0, 0.0]

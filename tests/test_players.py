@@ -122,3 +122,15 @@ def test_ward_merges_exact_small():
     merges = C.ward_merges(pts, np.ones(4))
     assert [(a, b) for a, b, _, _ in merges] == [(0, 1), (2, 3), (4, 5)]
     assert merges[-1][3] == 4
+
+
+def test_a_tiny_cluster_keeps_its_silhouette(spark):
+    from pyspark.sql import functions as F
+
+    from tablelens.operators.cluster import silhouette
+
+    # Made-up points: a large cloud and two points far away.
+    cloud = spark.range(25_000).select((F.rand(1)).alias("x"), F.rand(2).alias("y"), F.lit(0).alias("c"))
+    far = spark.createDataFrame([(90.0, 90.0, 1), (90.0, 91.0, 1)], "x double, y double, c int")
+    got = {r["c"]: r for r in silhouette(cloud.union(far), ["x", "y"], "c").collect()}
+    assert set(got) == {0, 1, None} and got[1]["n_members"] == 2 and got[1]["silhouette"] > 0.95

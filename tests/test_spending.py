@@ -98,3 +98,24 @@ def test_enrich_covers_every_valid_record(spark, base):
     out = S.card_spend_affinity_enrich(spark, base)
     assert out.count() == out.select("txn_id").distinct().count()
     assert out.where("affinity IS NULL").count() == 0
+
+
+def test_loadings_are_unit_factors_and_give_the_affinity(spark):
+    import numpy as np
+
+    from tablelens.plans import spending
+
+    base = data_dir("sf0.001")
+    rows = spending.card_spend_loadings_enrich(spark, base).collect()
+    by_industry = {}
+    for r in rows:
+        assert by_industry.setdefault(r["industry"], r["loadings"]) == r["loadings"]
+    assert np.allclose((np.array(list(by_industry.values())) ** 2).sum(0), 1)
+    scores = {}
+    for r in spending.district_factor_scores(spark, base).collect():
+        scores.setdefault(r["district"], {})[r["factor"]] = r["score"]
+    affinity = {r["txn_id"]: r["affinity"] for r in spending.card_spend_affinity_enrich(spark, base).collect()}
+    assert len(rows) == len(affinity)
+    for r in rows[:300]:
+        own = [scores[r["district"]][f + 1] for f in range(len(r["loadings"]))]
+        assert abs(np.dot(own, r["loadings"]) - affinity[r["txn_id"]]) < 1e-6

@@ -100,3 +100,13 @@ def test_yeo_johnson_maximises_likelihood(spark, base):
     assert abs(best - lam) <= 1e-3
     got = np.array([r.sales_yj for r in out.select("sales_yj").collect()])
     assert np.allclose(got, yj(x, lam), rtol=1e-9)
+
+
+def test_declared_flag_levels_exist_without_rows(spark):
+    from tablelens.operators.encode import fit_encoder
+    from tablelens.plans.store_days import FLAG_LEVELS
+
+    # Made-up reports from a week without weekends or holidays.
+    df = spark.createDataFrame([("N", None), ("N", "N")], "weekend string, holiday string")
+    encoded = df.select(*fit_encoder(df, list(FLAG_LEVELS), FLAG_LEVELS).all_columns())
+    assert encoded.columns == ["weekend_y", "holiday_y"] and set(encoded.collect()) == {(0, 0)}

@@ -90,3 +90,18 @@ def test_wine_classifier_auc_and_stratified_split(spark):
     for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"),
                                         F.count_if(F.col("split") == "train").alias("t")).collect():
         assert r.t == math.floor(0.75 * r.n + 0.5)
+
+
+def test_support_vectors_beat_least_squares_on_held_out_days(spark):
+    base = data_dir("sf0.01")
+
+    def rmse(name):
+        rows = store_sales._test_predictions(spark, base, name).collect()
+        return (sum((r["sales"] - r["prediction"]) ** 2 for r in rows) / len(rows)) ** 0.5
+
+    assert rmse("svr") < rmse("lr")
+
+
+def test_learning_curve_uses_training_rows_only(spark):
+    rows = store_sales.curve_frame(spark, data_dir("sf0.001"))
+    assert rows.where("split <> 'train' or fold is null").count() == 0
