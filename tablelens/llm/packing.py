@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -40,7 +42,7 @@ class WordTokens:
     it. Ids are little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 500_000):
+    def __init__(self, tokenizer_json: str, limit: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         from tokenizers import Tokenizer
 
@@ -54,12 +56,14 @@ class WordTokens:
                  for t in texts]
         split = [t.split(b" ") for t in split]
         if len(self.known) > self.limit:
-            self.known.clear()
+            # Frequent words turn up early, so the first half is the one worth keeping.
+            self.known = dict(islice(self.known.items(), self.limit // 2))
         new = list(set().union(*split).difference(self.known))
         encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
                                                    add_special_tokens=False)
         for word, e in zip(new, encoded):
-            self.known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in e.ids)
+            ids = e.ids
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
