@@ -96,12 +96,12 @@ def test_support_vectors_beat_least_squares_on_held_out_days(spark):
     base = data_dir("sf0.01")
 
     def rmse(name):
-        rows = store_sales._test_predictions(spark, base, name).collect()
+        rows = SS._test_predictions(spark, base, name).collect()
         return (sum((r["sales"] - r["prediction"]) ** 2 for r in rows) / len(rows)) ** 0.5
 
     assert rmse("svr") < rmse("lr")
 
 
 def test_learning_curve_uses_training_rows_only(spark):
-    rows = store_sales.curve_frame(spark, data_dir("sf0.001"))
+    rows = SS.curve_frame(spark, data_dir("sf0.001"))
     assert rows.where("split <> 'train' or fold is null").count() == 0
