@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import nan_to_null
 from tablelens.operators.decompose import moment_matrix
 from tablelens.operators.encode import Encoder, fit_encoder
-from tablelens.session import ship_package
+from tablelens.session import cut_lineage, ship_package
 
 MAX_TREE_DEPTH = 30            # MLlib's cap; stands for "unlimited"
 # Caching node ids saves re-walking deep trees on every level but costs a
@@ -241,7 +241,8 @@ class KnnModel(Fitted):
         spark = df.sparkSession
         ship_package(spark)
         feats, k, label, ties = self.features, self.k, self.label, self.tie_keys
-        q = df.withColumn("_qid", F.monotonically_increasing_id())
+        # Saved, since a second evaluation may number the rows in another order.
+        q = cut_lineage(df.withColumn("_qid", F.monotonically_increasing_id()))
         n_train = self.train.count()
         n_query = q.count()
         tb = max(1, math.ceil(n_train / self.block_rows))

@@ -40,53 +40,49 @@ def node_table(spark: SparkSession, model, path: str) -> pd.DataFrame:
         nd = data.select(F.lit(0).alias("treeID"), "*")
     cols = nd.select("treeID", "id", "prediction", "rawCount", "gain", "leftChild", "rightChild",
                      F.col("split.featureIndex").alias("feature"),
-                     F.col("split.leftCategoriesOrThreshold").alias("thr"),
+                     F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
                      F.col("split.numCategories").alias("ncat"))
-    pdf = cols.toPandas()          # model-sized: one row per tree node
+    pdf = cols.toArrow().to_pandas()   # model-sized: one row per tree node
     if ((pdf["leftChild"] >= 0) & (pdf["ncat"] != -1)).any():
         raise ValueError("categorical splits are not supported; assemble numeric features")
-    pdf["threshold"] = [t[0] if len(t) else np.nan for t in pdf["thr"]]
-    weights = None
-    try:
-        meta = spark.read.parquet(f"{path}/treesMetadata").toPandas()
-        weights = dict(zip(meta["treeID"], meta["weights"]))
-    except Exception:
-        weights = None
-    pdf["weight"] = pdf["treeID"].map(weights) if weights else 1.0
-    return pdf.drop(columns=["thr"])
+    weights = getattr(model, "treeWeights", [1.0])  # a single tree has none
+    pdf["weight"] = np.array(weights, float)[pdf["treeID"]]
+    return pdf
+
+
+def tree_arrays(nodes: pd.DataFrame) -> list[dict]:
+    """Per tree: its nodes as arrays. Node ids count from 0, so they are places in the arrays."""
+    names = {"feature": "feature", "threshold": "threshold", "left": "leftChild", "right": "rightChild",
+             "value": "prediction", "cover": "rawCount"}
+    return [{**{k: t[c].to_numpy() for k, c in names.items()}, "weight": float(t["weight"].iloc[0])}
+            for _, t in nodes.sort_values(["treeID", "id"]).groupby("treeID")]
 
 
 def leaf_arrays(nodes: pd.DataFrame, n_features: int) -> list[dict]:
     """Per tree: leaf values, intervals (lo, hi] per feature and cover products z."""
     trees = []
-    for tid, t in nodes.groupby("treeID"):
-        by_id = t.set_index("id")
-        root = int(t["id"].min()) if 0 not in by_id.index else 0
-        root_cover = by_id.loc[root, "rawCount"]
-        values, lo, hi, z = [], [], [], []
-        stack = [(root, np.full(n_features, -np.inf), np.full(n_features, np.inf),
-                  np.ones(n_features))]
+    for tree in tree_arrays(nodes):
+        cover, values, lo, hi, z = tree["cover"], [], [], [], []
+        stack = [(0, np.full(n_features, -np.inf), np.full(n_features, np.inf), np.ones(n_features))]
         while stack:
-            nid, l, h, zz = stack.pop()
-            node = by_id.loc[nid]
-            if node["leftChild"] < 0:
-                values.append(node["prediction"])
-                lo.append(l)
-                hi.append(h)
-                z.append(zz)
+            at, low, high, ratio = stack.pop()
+            if tree["left"][at] < 0:
+                values.append(tree["value"][at])
+                lo.append(low)
+                hi.append(high)
+                z.append(ratio)
                 continue
-            j, thr = int(node["feature"]), node["threshold"]
-            cover = node["rawCount"]
-            for child, left in ((int(node["leftChild"]), True), (int(node["rightChild"]), False)):
-                cl, ch, cz = l.copy(), h.copy(), zz.copy()
+            j, thr = tree["feature"][at], tree["threshold"][at]
+            for child, left in ((tree["left"][at], True), (tree["right"][at], False)):
+                cl, ch, cz = low.copy(), high.copy(), ratio.copy()
                 if left:
                     ch[j] = min(ch[j], thr)
                 else:
                     cl[j] = max(cl[j], thr)
-                cz[j] *= by_id.loc[child, "rawCount"] / cover if cover else 0.0
+                cz[j] *= cover[child] / cover[at] if cover[at] else 0.0
                 stack.append((child, cl, ch, cz))
         trees.append({"v": np.array(values), "lo": np.array(lo), "hi": np.array(hi),
-                      "z": np.array(z), "w": float(t["weight"].iloc[0]), "cover": root_cover})
+                      "z": np.array(z), "w": tree["weight"], "cover": cover[0]})
     return trees
 
 

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import models as MD
 from tablelens.operators import validation as V
+from tablelens.operators.boosting import boosted_predictions
 from tablelens.operators.relational import group_positions, positions, ranked_shares
 from tablelens.operators.sampling import contiguous_folds, seeded_split
+from tablelens.operators.trees import forest_tables, gain_importance, tree_shap
 from tablelens.plans.spending import _run_dir
 from tablelens.plans.store_days import (KEYS, SEED, TRAIN_SIZE, current_reports, day_bucket,
                                         labelled_reports)
@@ -157,7 +159,6 @@ def store_sales_boosting_history(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def store_sales_gain_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tablelens.operators.trees import gain_importance
     _, prep, model = fit_on_training(spark, base_dir, "gbt", **HISTORY_PARAMS)
     path = _run_dir(spark, base_dir, "boosted_model")
     return gain_importance(spark, model, path)
@@ -288,51 +289,40 @@ def store_sales_blend_search(spark: SparkSession, base_dir: str,
     """Random search over the blend members' parameters (fold-mean RMSE per draw).
 
     Draw 0 is the untuned blend; it stays chosen unless a draw beats it.
-    Preparation is fitted once per fold, and each distinct (fold, member,
-    member parameters) is fitted once: a member whose parameters a draw
-    leaves unchanged is shared by every draw instead of being refitted.
+    Each fold fits a member once for each different choice of its parameters
+    and scores all draws in one pass over the held-out rows.
     """
     members = top_members(spark, base_dir)
     sets, _rejected = draw_params(BLEND_GRID, members, draws)
     candidates = [{}] + sets
+    wanted = [{m: {**MD.DEFAULTS[m], **_member_params(p).get(m, {})} for m in members} for p in candidates]
+    choices = {m: [] for m in members}
+    for m in members:
+        for w in wanted:
+            if w[m] not in choices[m]:
+                choices[m].append(w[m])
     exp = experiment(spark, base_dir)
-    folds = {}
-    for i in range(FOLDS):
-        train = exp.rows.where(F.col("fold") != i)
-        prep = MD.fit_preparation(train, NUMERIC, CATEGORICAL)
-        folds[i] = (prep, prep.transform(train, [*KEYS, LABEL]).cache(),
-                    exp.rows.where(F.col("fold") == i))
-
-    def key(i, member, params):
-        return i, member, json.dumps(params, sort_keys=True, default=str)
-
-    needed = {}
-    for p in candidates:
-        mp = _member_params(p)
+
+    def fold_rmse(i):
+        prep, _, prepared = exp.fit(exp.rows.where(F.col("fold") != i), lambda *a: None)
+        rows = prep.transform(exp.rows.withColumn("held_out", F.col("fold") == i), [*KEYS, LABEL, "held_out"])
+        held = rows.where("held_out")
+        if "gbt" in members:
+            held = boosted_predictions(rows, prep.features, LABEL, "held_out", choices["gbt"])
+        at = {("gbt", n): F.col("boosted")[n] for n in range(len(choices.get("gbt", ())))}
         for m in members:
-            for i in range(FOLDS):
-                needed[key(i, m, mp.get(m, {}))] = (i, m, mp.get(m, {}))
-    fits = V.run_parallel([
-        lambda i=i, m=m, params=params: MD.fit_model(m, folds[i][1], folds[i][0].features, LABEL,
-                                                     KEYS, **params)
-        for i, m, params in needed.values()])
-    fitted = dict(zip(needed, fits))
-
-    def fold_rmse(p, i):
-        mp = _member_params(p)
-        prep, _, held = folds[i]
-        blend = MD.BlendModel([fitted[key(i, m, mp.get(m, {}))] for m in members],
-                              list(prep.features))
-        return V.scores(blend.predict(prep.transform(held, [*KEYS, LABEL])), LABEL)["rmse"]
-
-    pairs = [(c, i) for c in range(len(candidates)) for i in range(FOLDS)]
-    scored = V.run_parallel([lambda c=c, i=i: fold_rmse(candidates[c], i) for c, i in pairs])
-    rows = []
-    for c, p in enumerate(candidates):
-        m, sd = V.mean_std([r for (cc, _), r in zip(pairs, scored) if cc == c])
-        rows.append([c, {k: str(v) for k, v in p.items()}, m, sd])
-    for _, prepared, _ in folds.values():
+            for n, params in enumerate(choices[m] if m != "gbt" else ()):
+                model = MD.fit_model(m, prepared, prep.features, LABEL, KEYS, **params)
+                held = model.predict(held).withColumnRenamed("prediction", f"{m}_{n}")
+                at[m, n] = F.col(f"{m}_{n}")
+        blends = [sum((at[m, choices[m].index(w[m])] for m in members), F.lit(0.0)) / len(members) for w in wanted]
+        errors = held.agg(*[F.sqrt(F.avg((F.col(LABEL) - b) ** 2)) for b in blends]).first()
         prepared.unpersist()
+        return list(errors)
+
+    by_draw = zip(*V.run_parallel([lambda i=i: fold_rmse(i) for i in range(FOLDS)]))
+    rows = [(c, {k: str(v) for k, v in p.items()}, *V.mean_std(rmse))
+            for c, (p, rmse) in enumerate(zip(candidates, by_draw))]
     best = min(range(len(rows)), key=lambda i: (rows[i][2], i))
     return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
                                  "draw int, params map<string,string>, cv_rmse_mean double, "
@@ -510,7 +500,6 @@ def store_sales_top_features(spark: SparkSession, base_dir: str, n: int = 3) ->
 
 
 def store_sales_tree_shap(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tablelens.operators.trees import forest_tables, tree_shap
     exp, prep, model = fit_on_training(spark, base_dir, "rf", **dict(MD.DEFAULTS["rf"]))
     rows = labelled_reports(spark, base_dir)
     prepared = prep.transform(rows, [*KEYS])

@@ -9,7 +9,10 @@ every file lands on storage that all executors share.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import threading
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +56,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 _SHIPPED: set[int] = set()
+_SHIPPING = threading.Lock()  # fits run from several threads
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -63,20 +67,18 @@ def ship_package(spark: SparkSession) -> None:
     Spark context and distributed with ``addPyFile``, as ``--py-files``
     would do.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="tablelens-pyfiles-"), "tablelens.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(target)
-    _SHIPPED.add(key)
+    with _SHIPPING:
+        key = id(sc._jsc)
+        if key in _SHIPPED:
+            return
+        root = os.path.dirname(os.path.abspath(__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="tablelens-pyfiles-"), "tablelens.zip")
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(root):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+        sc.addPyFile(target)
+        _SHIPPED.add(key)
