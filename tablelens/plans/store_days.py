@@ -151,19 +151,22 @@ def fit_yeo_johnson(df: DataFrame, col: str, lo: float = -5.0, hi: float = 5.0,
     """Lambda maximising the Yeo-Johnson profile log-likelihood.
 
     Each refinement evaluates a grid of lambdas in one aggregate pass and
-    narrows the bracket around the best; the search widens if the best
-    sits on an edge.
+    narrows the bracket around the best; the search widens until the best
+    lies inside. Values without spread fit every lambda alike and give 1,
+    which changes nothing.
     """
     points = 41
-    for _ in range(40):
+    for _ in range(200):  # each pass doubles the range or narrows it twentyfold
         lams = list(np.linspace(lo, hi, points))
         ll = _loglik(df, col, lams)
         best = int(np.argmax(ll))
+        if ll[best] == -math.inf:
+            return 1.0
         step = (hi - lo) / (points - 1)
-        if best == 0 and lo > -50:
+        if best == 0:
             lo, hi = lo - (hi - lo), lo + step
             continue
-        if best == points - 1 and hi < 50:
+        if best == points - 1:
             lo, hi = hi - step, hi + (hi - lo)
             continue
         if step < tol:

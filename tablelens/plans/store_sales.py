@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tablelens.operators import models as MD
 from tablelens.operators import validation as V
 from tablelens.operators.boosting import boosted_predictions
-from tablelens.operators.relational import group_positions, positions, ranked_shares
+from tablelens.operators.relational import group_positions, hash_bucket, positions, ranked_shares
 from tablelens.operators.sampling import contiguous_folds, seeded_split
 from tablelens.operators.trees import forest_tables, gain_importance, tree_shap
 from tablelens.plans.spending import _run_dir
@@ -440,9 +440,9 @@ def permuted_r2_drop(prepared: DataFrame, model, features: list[str], label: str
     feature value of the row whose key-order position equals its hash
     rank, which permutes the column and keeps its multiset.
     """
-    base = positions(prepared, [F.col(k) for k in keys], F.xxhash64(*[F.col(k) for k in keys]),
-                     name="_pos")
-    # Positions above are in key-hash order, which is a fixed total order of the rows.
+    # Any fixed total order of the rows will do: by hash bucket, then by key.
+    base = positions(prepared, [F.col(k) for k in keys],
+                     hash_bucket(F.xxhash64(*keys), prepared.count()), name="_pos")
     base = cut_lineage(base)
     baseline = V.scores(model.predict(base), label)["r2"]
     combos = F.explode(F.array(*[F.struct(F.lit(f).alias("_feature"), F.lit(r).alias("_repeat"))
