@@ -30,3 +30,20 @@ def test_settings_predict_held_out_rows(spark):
     alone = boosted_predictions(rows, ["x", "flag"], "y", "held_out", settings[1:2])
     both = got.select("id", F.col("boosted")[1].alias("a")).join(alone.select("id", F.col("boosted")[0].alias("b")), "id")
     assert both.where("abs(a - b) > 1e-9").isEmpty()
+
+
+def test_permuting_a_column_costs_twice_its_share_of_the_variance(spark):
+    from tablelens.operators.models import fit_linear
+    from tablelens.plans.store_sales import permuted_r2_drop
+
+    # Made-up rows: nine tenths of the variance of y come from a, a tenth from b.
+    rows = spark.range(2000).select("id", F.randn(1).alias("a"), F.randn(2).alias("b"))
+    rows = rows.withColumn("y", F.col("a") * 3 + F.col("b")).cache()
+    drops = permuted_r2_drop(rows, fit_linear(rows, ["a", "b"], "y"), ["a", "b"], "y", ["id"], 4, 42)
+    assert {f: mean for f, mean, _ in drops} == pytest.approx({"a": 1.8, "b": 0.2}, abs=0.1)
+
+
+def test_equal_values_are_left_as_they_are_by_the_power_transform(spark):
+    from tablelens.plans.store_days import fit_yeo_johnson
+
+    assert fit_yeo_johnson(spark.createDataFrame([(5.0,)] * 4, "v double"), "v") == 1.0
