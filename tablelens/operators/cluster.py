@@ -36,6 +36,11 @@ from tablelens.session import ship_package
 
 def nearest_centre(cols: list[str], centres: np.ndarray) -> Column:
     """Index of the nearest centre (squared Euclidean), lowest index on ties."""
+    return nearest(cols, centres)["i"]
+
+
+def nearest(cols: list[str], centres: np.ndarray) -> Column:
+    """Squared distance ``d`` to the nearest centre, and its index ``i``."""
     best = None
     for i, c in enumerate(centres):
         d = None
@@ -44,7 +49,7 @@ def nearest_centre(cols: list[str], centres: np.ndarray) -> Column:
             d = t if d is None else d + t
         cand = F.struct(d.alias("d"), F.lit(i).alias("i"))
         best = cand if best is None else F.least(best, cand)
-    return best["i"]
+    return best
 
 
 @dataclass
@@ -112,6 +117,78 @@ def fit_kmeans(df: DataFrame, cols: list[str], k: int = 4, seed: int = 52, n_ini
     return KMeansResult(list(cols), centres, counts, cost, it)
 
 
+def start_centres(points: np.ndarray, k: int, rng: np.random.Generator, steps: int = 30) -> tuple[float, np.ndarray]:
+    """One k-means++ start on a sample, improved by Lloyd steps: its cost and centres."""
+    centres = points[[rng.integers(len(points))]]
+    gap = ((points - centres[0]) ** 2).sum(1)
+    for _ in range(k - 1):
+        centres = np.vstack([centres, points[rng.choice(len(points), p=gap / gap.sum())]])
+        gap = np.minimum(gap, ((points - centres[-1]) ** 2).sum(1))
+    for _ in range(steps):
+        distance = ((points[:, None, :] - centres) ** 2).sum(2)
+        own = distance.argmin(1)
+        size = np.bincount(own, minlength=k)
+        if not size.all():
+            return np.inf, centres
+        new = np.stack([np.bincount(own, x, k) / size for x in points.T], 1)
+        if np.array_equal(new, centres):
+            break
+        centres = new
+    return float(((points[:, None, :] - centres) ** 2).sum(2).min(1).sum()), centres
+
+
+def fit_kmeans_range(df: DataFrame, cols: list[str], ks: list[int], seed: int = 52, starts: int = 32,
+                     sample_rows: int = 20_000, max_iter: int = 300) -> dict[int, KMeansResult]:
+    """K-means for every number of clusters in ``ks``, in the same passes over all rows.
+
+    Tasks try ``starts`` seeded starts for each k on a sample of at most
+    ``sample_rows`` rows; the best one is then moved by Lloyd steps over all
+    rows until no centre moves. A k above the number of different points is
+    left out.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    data = df.select(*cols).cache()
+    different = data.distinct().limit(max(ks)).count()
+    ks = [k for k in ks if k <= different]
+    if not ks:
+        return {}
+    sample = data.orderBy(F.xxhash64(F.lit(seed), *cols)).limit(sample_rows).toPandas().to_numpy(float)
+    shared = spark.sparkContext.broadcast(sample)
+
+    def attempt(batches):
+        for tries in batches:
+            found = [start_centres(shared.value, k, np.random.default_rng([seed, k, i]))
+                     for k, i in zip(tries["k"], tries["start"])]
+            yield tries.assign(cost=[c for c, _ in found], centres=[c.ravel() for _, c in found])
+
+    tries = spark.createDataFrame([(i, k) for i in range(starts) for k in ks], "start int, k int")
+    best = (tries.repartition(spark.sparkContext.defaultParallelism)
+            .mapInPandas(attempt, "start int, k int, cost double, centres array<double>")
+            .groupBy("k").agg(F.min(F.struct("cost", "start", "centres")).alias("b")).collect())
+    centres = {r["k"]: np.array(r["b"]["centres"]).reshape(r["k"], len(cols)) for r in best}
+    results, moving = {}, set(ks)
+    for step in range(1, max_iter + 1):
+        own = [F.struct(F.lit(k).alias("k"), nearest(cols, centres[k]).alias("n")) for k in sorted(moving)]
+        rows = (data.select(*cols, F.explode(F.array(*own)).alias("o")).groupBy("o.k", "o.n.i")
+                .agg(F.count(F.lit(1)).alias("size"), F.sum("o.n.d").alias("cost"),
+                     *[F.avg(c).alias(f"m_{c}") for c in cols]).collect())
+        for k in sorted(moving):
+            new, counts = centres[k].copy(), np.zeros(k, np.int64)
+            for r in (r for r in rows if r["k"] == k):
+                new[r["i"]], counts[r["i"]] = [r[f"m_{c}"] for c in cols], r["size"]
+            if np.allclose(new, centres[k], rtol=0, atol=1e-12) or step == max_iter:
+                order = np.lexsort(centres[k].T[::-1])
+                results[k] = KMeansResult(list(cols), centres[k][order], counts[order],
+                                          sum(r["cost"] for r in rows if r["k"] == k), step)
+                moving.discard(k)
+            centres[k] = new
+        if not moving:
+            break
+    data.unpersist()
+    return results
+
+
 # ---------------------------------------------------------------- convex hulls
 
 def _cross(o, a, b):

@@ -13,6 +13,8 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +131,45 @@ def fit_svd(df: DataFrame, cols: list[str]) -> FactorModel:
     return FactorModel(list(cols), n, np.zeros(len(cols)), vals, vecs, ratios)
 
 
+@dataclass
+class StandardisedFactors:
+    """Factors of standardised columns: z = (x - mean) * scale, with a scale of 0 for constant columns."""
+
+    mean: np.ndarray
+    scale: np.ndarray
+    eigenvalues: np.ndarray
+    components: np.ndarray
+
+    def rank_for(self, threshold: float) -> int:
+        return fewest_exceeding(np.cumsum(self.eigenvalues) / max(self.eigenvalues.sum(), 1e-300), threshold)
+
+    def reconstruct(self, values: np.ndarray, k: int) -> np.ndarray:
+        """Rank-k reconstruction of rows of raw values, in standardised units."""
+        v = self.components[:, :k]
+        return (values - self.mean) * self.scale @ v @ v.T
+
+
+def fit_standardised(df: DataFrame, values: str) -> StandardisedFactors:
+    """Factor the standardised entries of the array column ``values``.
+
+    Their cross products are the correlations of the raw entries, which
+    Spark computes in one pass for up to some thousand entries.
+    """
+    rows = df.select(array_to_vector(values).alias("x"))
+    s = rows.select(Summarizer.metrics("mean", "variance", "min", "max", "count").summary(F.col("x")).alias("s")
+                    ).select("s.*").first()
+    n, constant = s["count"], s["min"].toArray() == s["max"].toArray()
+    spread = np.sqrt(s["variance"].toArray() * (n - 1) / n)
+    scale = np.where(constant, 0.0, 1 / np.where(constant, 1.0, spread))
+    if constant.all():
+        gram = np.zeros((len(scale), len(scale)))
+    else:
+        gram = Correlation.corr(rows, "x").first()[0].toArray()
+        gram = np.where(constant[:, None] | constant[None, :], 0.0, gram)
+    values_, vectors = _eigh_desc(gram)
+    return StandardisedFactors(s["mean"].toArray(), scale, values_, vectors)
+
+
 def minka_rank(eigenvalues: np.ndarray, n: int) -> int:
     """Rank with the largest Laplace evidence for probabilistic PCA (Minka, 2000).
 

@@ -32,7 +32,9 @@ class Encoder:
     fill: dict[str, str | None]
 
     def filled(self, c: str) -> Column:
-        return F.coalesce(F.col(c).cast("string"), F.lit(self.fill[c]))
+        """The value, or the fill value where it is null or no level."""
+        x = F.col(c).cast("string")
+        return F.when(x.isin(*self.levels[c]), x).otherwise(F.lit(self.fill[c]))
 
     def indicator_names(self, c: str) -> list[str]:
         lv = self.levels[c]

@@ -132,7 +132,10 @@ def fit_linear(df: DataFrame, features: list[str], label: str, penalty: str = "n
     c = g - n * np.outer(mean, mean)          # centred cross products
     sxx, sxy = c[:p, :p], c[:p, p]
     if penalty in ("none", "lr"):
-        b = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+        # On unit-variance features, so that redundant ones are recognised whatever their scale.
+        unit = np.sqrt(np.diag(sxx))
+        unit[unit == 0] = 1.0
+        b = np.linalg.lstsq(sxx / np.outer(unit, unit), sxy / unit, rcond=1e-11)[0] / unit
     elif penalty == "ridge":
         b = np.linalg.solve(sxx + alpha * np.eye(p), sxy)
     elif penalty in ("lasso", "en"):

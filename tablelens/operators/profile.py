@@ -32,6 +32,21 @@ def numeric_fields(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
             if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
 
 
+def category_fields(df: DataFrame) -> list[str]:
+    """Text and boolean columns of ``df``."""
+    return [f.name for f in df.schema.fields
+            if isinstance(f.dataType, (T.StringType, T.CharType, T.VarcharType, T.BooleanType))]
+
+
+def category_counts(df: DataFrame) -> DataFrame:
+    """Rows (field, category, count) for every value, null included, of every categorical column."""
+    cells = [F.struct(F.lit(c).alias("field"), F.col(f"`{c}`").cast("string").alias("category"))
+             for c in category_fields(df)]
+    if not cells:
+        return df.sparkSession.createDataFrame([], "field string, category string, count long")
+    return df.select(F.inline(F.array(*cells))).groupBy("field", "category").count()
+
+
 def _skew_expr(n: Column, pop_skew: Column) -> Column:
     return skew_bias_corrected(n, pop_skew)
 

@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.session import cut_lineage
+
 BROADCAST_MAX_ROWS = 200_000
 
 
@@ -109,6 +111,28 @@ def ranked_shares(totals: DataFrame, label: str, value: str, threshold: float =
                           F.coalesce(F.col("rank") <= first_hit, F.lit(False)))
 
 
+def ranked_sums(df: DataFrame, group_cols: list[str], order: list[Column], value: str,
+                rank_name: str = "rank", sum_name: str = "cum") -> DataFrame:
+    """Append each row's place (from 1) in its group along ``order`` and the sum of ``value`` up to it.
+
+    Rows are range-partitioned by group and order, so many tasks number a
+    large group, whatever the types of its columns. Give a total order.
+    """
+    placed = cut_lineage(df.repartitionByRange(*[F.col(c) for c in group_cols], *order)
+                         .withColumn("_part", F.spark_partition_id()))
+    # One row per group and partition.
+    sizes = placed.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group_cols, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows"),
+                           F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_sum"))
+    inside = Window.partitionBy(*group_cols, "_part").orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    return (placed.join(offsets, [*group_cols, "_part"])
+            .withColumn(rank_name, F.row_number().over(inside) + F.col("_rows"))
+            .withColumn(sum_name, F.sum(value).over(upto) + F.col("_sum"))
+            .drop("_part", "_rows", "_sum"))
+
+
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
                     rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order`` (Catalyst adds a group limit)."""

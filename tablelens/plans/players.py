@@ -16,10 +16,13 @@ from tablelens.operators import cluster as C
 from tablelens.operators.profile import numeric_profile
 from tablelens.operators.relational import join_lookup
 from tablelens.operators.scaling import fit_scaler
+from tablelens.operators.validation import run_parallel
+from tablelens.session import cut_lineage
 from tablelens.sources.tables import read_declared
 
 MEASURES = ["time_spent", "game_level"]
 K = 4
+CLUSTER_COUNTS = list(range(2, 11))
 SEED = 52
 SCALINGS = ("raw", "zscore", "minmax")
 
@@ -67,11 +70,13 @@ def player_remove_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_model(spark: SparkSession, base_dir: str, scaling: str = "zscore"):
-    players = complete_players(spark, base_dir)
+    players = cut_lineage(complete_players(spark, base_dir).select("player_id", *MEASURES))
     scaler = fit_scaler(players, MEASURES, scaling)
     scaled = players.select("player_id", *MEASURES,
                             *[scaler.column(m).alias(f"s_{m}") for m in MEASURES])
-    km = C.fit_kmeans(scaled, [f"s_{m}" for m in MEASURES], k=K, seed=SEED)
+    cols = [f"s_{m}" for m in MEASURES]
+    # Fewer than K different points take the general fit.
+    km = C.fit_kmeans_range(scaled, cols, [K], SEED).get(K) or C.fit_kmeans(scaled, cols, k=K, seed=SEED)
     return players, scaler, scaled, km
 
 
@@ -116,6 +121,25 @@ def player_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.silhouette(assigned, ["s_time_spent", "s_game_level"], "cluster")
 
 
+def player_cluster_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spread and silhouette of 2 to 10 player groups; the largest silhouette is chosen."""
+    players = complete_players(spark, base_dir)
+    scaler = fit_scaler(players, MEASURES, "zscore")
+    cols = [f"s_{m}" for m in MEASURES]
+    scaled = cut_lineage(players.select(*[scaler.column(m).alias(c) for m, c in zip(MEASURES, cols)]))
+    fits = C.fit_kmeans_range(scaled, cols, CLUSTER_COUNTS, SEED)
+
+    def overall(k):
+        found = C.silhouette(fits[k].assign(scaled), cols, "cluster")
+        return found.where("cluster is null").first()["silhouette"]
+
+    scores = dict(zip(fits, run_parallel([lambda k=k: overall(k) for k in fits])))
+    best = min(fits, key=lambda k: (-scores[k], k), default=None)
+    return spark.createDataFrame(
+        [(k, fits[k].cost, int(fits[k].counts.min()), scores[k], k == best) for k in sorted(fits)],
+        "k int, wcss double, smallest bigint, silhouette double, chosen boolean")
+
+
 def player_ward_hierarchy(spark: SparkSession, base_dir: str, k: int = K,
                           leaves: int = 256) -> DataFrame:
     """Ward groups of z-scored players; exact up to ``leaves`` distinct points,

@@ -210,9 +210,11 @@ class SpendMatrix:
 
 
 def spend_matrix(spark: SparkSession, base_dir: str) -> SpendMatrix:
-    classified = load_classified(spark, base_dir)
-    valid = valid_spend(classified, ["txn_id", "district", "industry", "amount"])
-    totals = spend_totals(valid)
+    return matrix_of(valid_spend(load_classified(spark, base_dir), ["txn_id", "district", "industry", "amount"]))
+
+
+def matrix_of(valid: DataFrame) -> SpendMatrix:
+    totals = cut_lineage(spend_totals(valid))
     # The label set is bounded by the validation list, so collecting it is safe.
     industries = sorted(totals.agg(F.collect_set("industry")).first()[0] or [])
     wide = (totals.groupBy("district").pivot("industry", industries)
@@ -278,7 +280,10 @@ def log_scaled(matrix: SpendMatrix) -> tuple[DataFrame, dict[str, float], dict[s
 
 def spend_factors(spark: SparkSession, base_dir: str,
                   threshold: float = VARIANCE_TARGET) -> SpendFactors:
-    matrix = spend_matrix(spark, base_dir)
+    return factors_of(spend_matrix(spark, base_dir), threshold)
+
+
+def factors_of(matrix: SpendMatrix, threshold: float = VARIANCE_TARGET) -> SpendFactors:
     scaled, mean, std = log_scaled(matrix)
     zcols = [f"z_{c}" for c in matrix.industries]
     # A cell whose log is undefined (net refunds) enters the factoring at the mean.

@@ -131,6 +131,14 @@ def yeo_johnson(x, lam: float):
     return F.when(pos, p).otherwise(n)
 
 
+def inverse_yeo_johnson(y, lam: float):
+    """The value whose Yeo-Johnson transform is ``y``."""
+    p = F.expm1(y) if abs(lam) < 1e-12 else F.pow(F.greatest(y * lam + 1, F.lit(0.0)), F.lit(1 / lam)) - 1
+    m = 2 - lam
+    n = -F.expm1(-y) if abs(m) < 1e-12 else 1 - F.pow(F.greatest(1 - y * m, F.lit(0.0)), F.lit(1 / m))
+    return F.when(y >= 0, p).otherwise(n)
+
+
 def _loglik(df: DataFrame, col: str, lams: list[float]) -> list[float]:
     x = F.col(col)
     row = df.agg(F.count(F.lit(1)).alias("n"),

@@ -15,20 +15,23 @@ import json
 import math
 import random
 
-import numpy as np
+from pyspark.errors import AnalysisException
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import models as MD
 from tablelens.operators import validation as V
 from tablelens.operators.boosting import boosted_predictions
+from tablelens.operators.encode import Encoder
 from tablelens.operators.relational import group_positions, hash_bucket, positions, ranked_shares
 from tablelens.operators.sampling import contiguous_folds, seeded_split
 from tablelens.operators.trees import forest_tables, gain_importance, tree_shap
 from tablelens.plans.spending import _run_dir
-from tablelens.plans.store_days import (KEYS, SEED, TRAIN_SIZE, current_reports, day_bucket,
-                                        labelled_reports)
+from tablelens.plans.store_days import (KEYS, SEED, TRAIN_SIZE, current_reports, day_bucket, fit_yeo_johnson,
+                                        inverse_yeo_johnson, labelled_reports, yeo_johnson)
 from tablelens.session import cut_lineage
+from tablelens.sources.tables import load_table, table_version
 
 NUMERIC = ["temperature", "rain_mm", "covers"]
 CATEGORICAL = ["weekend", "holiday"]
@@ -62,7 +65,9 @@ _MEMO: dict = {}
 
 
 def _memo(spark: SparkSession, base_dir: str, name: str, make):
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), name)
+    """Remember a result for as long as the session and the delivered reports stay the same."""
+    version = table_version(spark, base_dir, "store_days")
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), version, name)
     if key not in _MEMO:
         _MEMO[key] = make()
     return _MEMO[key]
@@ -509,29 +514,71 @@ def store_sales_tree_shap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
+def _save_chosen_model(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Fit the chosen forest to the training rows; save it with its preparation."""
+    params = chosen_params(spark, base_dir)
+    _, prep, model = fit_on_training(spark, base_dir, "rf", **params)
+    model.model.write().overwrite().save(f"{path}/model")
+    spec = {"numeric": prep.numeric, "categorical": prep.categorical, "fill": prep.fill,
+            "levels": prep.encoder.levels, "modes": prep.encoder.fill, "mean": prep.mean,
+            "std": prep.std, "features": prep.features}
+    # Written last: a model with a preparation is complete.
+    spark.createDataFrame([(json.dumps(spec),)], "spec string").write.mode("overwrite").json(f"{path}/preparation")
+
+
+def saved_model(spark: SparkSession, base_dir: str) -> tuple[MD.Preparation, MD.MLlibModel]:
+    """Load the sales model for the reports in ``base_dir``; fit and save it first if there is none."""
+    path = f"{_run_dir(spark, base_dir, 'store_sales_model')}/{table_version(spark, base_dir, 'store_days')}"
+    try:
+        spec = spark.read.schema("spec string").json(f"{path}/preparation").first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        spec = None
+    if spec is None:
+        _save_chosen_model(spark, base_dir, path)
+        spec = spark.read.schema("spec string").json(f"{path}/preparation").first()
+    s = json.loads(spec[0])
+    prep = MD.Preparation(s["numeric"], s["categorical"], s["fill"], Encoder(s["levels"], s["modes"]),
+                          s["mean"], s["std"], s["features"])
+    return prep, MD.MLlibModel(s["features"], RandomForestRegressionModel.load(f"{path}/model"), "rf")
+
+
 def store_sales_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every current report with the saved chosen model; write the predictions."""
-    from pyspark.ml.regression import RandomForestRegressionModel
-    params = chosen_params(spark, base_dir)
-    exp, prep, model = fit_on_training(spark, base_dir, "rf", **params)
-    run = _run_dir(spark, base_dir, "store_sales_model")
-    model.model.write().overwrite().save(f"{run}/model")
-    spark.createDataFrame([(json.dumps({
-        "numeric": prep.numeric, "categorical": prep.categorical, "fill": prep.fill,
-        "levels": prep.encoder.levels, "modes": prep.encoder.fill, "mean": prep.mean,
-        "std": prep.std, "features": prep.features}),)], "spec string") \
-        .write.mode("overwrite").json(f"{run}/preparation")
-    loaded = RandomForestRegressionModel.load(f"{run}/model")
-    spec = json.loads(spark.read.json(f"{run}/preparation").first().spec)
-    from tablelens.operators.encode import Encoder
-    saved_prep = MD.Preparation(spec["numeric"], spec["categorical"], spec["fill"],
-                                Encoder(spec["levels"], spec["modes"]), spec["mean"],
-                                spec["std"], spec["features"])
-    saved = MD.MLlibModel(spec["features"], loaded, "rf")
+    prep, model = saved_model(spark, base_dir)
     splits = model_rows(spark, base_dir).select(*KEYS, "split")
-    cur = current_reports(spark, base_dir)
-    scored = saved.predict(saved_prep.transform(cur, [*KEYS, LABEL]))
-    out = scored.join(splits, KEYS, "left").select(*KEYS, "split", LABEL, "prediction")
-    path = f"{run}/predictions"
-    out.write.mode("overwrite").parquet(path)
+    scored = model.predict(prep.transform(current_reports(spark, base_dir), [*KEYS, LABEL]))
+    path = f"{_run_dir(spark, base_dir, 'store_sales_model')}/predictions"
+    scored.join(splits, KEYS, "left").select(*KEYS, "split", LABEL, "prediction").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def store_sales_predict_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the latest reports of a new delivery with the saved model; write the predictions.
+
+    Nothing is estimated from the delivery, so a prediction depends only on its own report.
+    """
+    prep, model = saved_model(spark, base_dir)
+    reports = load_table(spark, base_dir, "new_store_days")
+    latest = reports.groupBy(*KEYS).agg(F.max_by(F.struct(*NUMERIC, *CATEGORICAL, "loaded_at"), "loaded_at")
+                                        .alias("report")).select(*KEYS, "report.*")
+    path = f"{_run_dir(spark, base_dir, 'store_sales_model')}/new_predictions"
+    model.predict(prep.transform(latest, [*KEYS, "loaded_at"])).select(*KEYS, "loaded_at", "prediction") \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def store_sales_transformed_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test predictions of a forest that learns power-transformed sales, in sales units."""
+    rows = model_rows(spark, base_dir)
+    train = rows.where("split = 'train'")
+    lam = fit_yeo_johnson(train, LABEL)
+    low, high = train.agg(F.min(LABEL), F.max(LABEL)).first()
+    exp = V.Experiment(train.withColumn("target", yeo_johnson(F.col(LABEL), lam)), NUMERIC, CATEGORICAL, "target", KEYS)
+    prep, model, prepared = exp.fit(exp.rows, fitter("rf"))
+    prepared.unpersist()
+    found = model.predict(prep.transform(rows.where("split = 'test'"), [*KEYS, LABEL]))
+    # The bounds only catch rounding: a forest predicts means of what it has seen.
+    sales = F.least(F.greatest(inverse_yeo_johnson(F.col("prediction"), lam), F.lit(low)), F.lit(high))
+    return found.select(*KEYS, LABEL, sales.alias("prediction"), F.lit(lam).alias("lambda"))

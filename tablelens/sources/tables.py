@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,6 +59,13 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def table_version(spark: SparkSession, base_dir: str, name: str) -> str:
+    """A short name for the table's current files: it changes when one is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").load(table_path(base_dir, name))
+             .select("path", "length", "modificationTime").collect())  # the content isn't read
+    return hashlib.sha1(repr(sorted(map(tuple, files))).encode()).hexdigest()[:12]
+
+
 def read_declared(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Load a raw table with its declared schema instead of an inferred one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

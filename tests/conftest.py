@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("districts", "card_spend", "players", "wine_samples", "store_days", "scored_rows",
-          "train_log", "merge_steps", "attributions")
+          "train_log", "merge_steps", "attributions", "new_store_days", "area_spend")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -51,3 +51,13 @@ def test_table_info(spark):
         assert (r.n_rows, r.non_null) == (n, nn)
     first = [r for r in rows if r.table_name == "store_days" and r.column_no == 2][0]
     assert (first.column_name, first.data_type) == ("sale_date", "date")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_category_report_matches_sql(spark, scale):
+    base = data_dir(scale)
+    order = lambda r: (r[0], r[1], r[4])
+    got = sorted(map(tuple, C.table_category_report(spark, base).collect()), key=order)
+    want = sorted(duck(base).execute(C.CATEGORY_REPORT_SQL).fetchall(), key=order)
+    assert [r[:5] + r[6:] for r in got] == [r[:5] + r[6:] for r in want]
+    assert [r[5] for r in got] == pytest.approx([r[5] for r in want])

@@ -134,3 +134,20 @@ def test_a_tiny_cluster_keeps_its_silhouette(spark):
     far = spark.createDataFrame([(90.0, 90.0, 1), (90.0, 91.0, 1)], "x double, y double, c int")
     got = {r["c"]: r for r in silhouette(cloud.union(far), ["x", "y"], "c").collect()}
     assert set(got) == {0, 1, None} and got[1]["n_members"] == 2 and got[1]["silhouette"] > 0.95
+
+
+def test_cluster_counts_match_brute_force(spark, base):
+    rows = P.player_cluster_count(spark, base).collect()
+    assert [r.k for r in rows] == list(range(2, 11)) and sum(r.chosen for r in rows) == 1
+    points = P.complete_players(spark, base).select(*P.MEASURES).toPandas().to_numpy()
+    z = (points - points.mean(0)) / points.std(0)
+    for r in (rows[0], rows[5]):
+        best = min(C.start_centres(z, r.k, np.random.default_rng(900 + i), 300)[0] for i in range(10))
+        assert r.wcss <= 1.01 * best and r.smallest >= 1
+    assert next(r for r in rows if r.chosen).silhouette == max(r.silhouette for r in rows)
+
+
+def test_no_more_clusters_than_different_points(spark):
+    df = spark.createDataFrame([(0.0, 0.0), (0.0, 0.0), (1.0, 5.0), (9.0, 9.0)], "x double, y double")
+    fits = C.fit_kmeans_range(df, ["x", "y"], [2, 3, 4])
+    assert sorted(fits) == [2, 3] and fits[3].cost == 0 and fits[3].counts.tolist() == [2, 1, 1]

@@ -105,3 +105,27 @@ def test_support_vectors_beat_least_squares_on_held_out_days(spark):
 def test_learning_curve_uses_training_rows_only(spark):
     rows = SS.curve_frame(spark, data_dir("sf0.001"))
     assert rows.where("split <> 'train' or fold is null").count() == 0
+
+
+def test_new_deliveries_are_scored_by_their_own_report(spark, base, tmp_path, monkeypatch):
+    monkeypatch.setattr(SS, "chosen_params", lambda *a: {"n_trees": 5, "max_depth": 4})
+    spark.read.parquet(f"{base}/store_days.parquet").write.parquet(f"{tmp_path}/store_days.parquet")
+    new = spark.read.parquet(f"{base}/new_store_days.parquet")
+    # A flag that training never saw counts like a missing one.
+    odd = new.withColumn("weekend", F.when(F.col("store_id") % 2 == 0, "?").otherwise(F.col("weekend")))
+    odd.write.parquet(f"{tmp_path}/new_store_days.parquet")
+    whole = SS.store_sales_predict_batch(spark, str(tmp_path)).toPandas()
+    assert len(whole) == new.select("store_id", "sale_date").distinct().count() and whole["prediction"].notna().all()
+    missing = odd.withColumn("weekend", F.nullif("weekend", F.lit("?"))).where("store_id % 2 = 0")
+    missing.write.mode("overwrite").parquet(f"{tmp_path}/new_store_days.parquet")
+    monkeypatch.setattr(SS, "_save_chosen_model", None)  # the saved model is used, not fitted again
+    part = SS.store_sales_predict_batch(spark, str(tmp_path)).toPandas()
+    both = part.merge(whole, on=["store_id", "sale_date", "loaded_at"])
+    assert len(both) == len(part) and (both["prediction_x"] == both["prediction_y"]).all()
+
+
+def test_transformed_sales_return_to_sales_units(spark, base):
+    got = SS.store_sales_transformed_target(spark, base)
+    sales = SS.model_rows(spark, base).where("split = 'train'").agg(F.min("sales"), F.max("sales"), F.avg("sales")).first()
+    assert got.where(~F.col("prediction").between(sales[0], sales[1])).isEmpty()
+    assert _rmse(got) < _rmse(got.withColumn("prediction", F.lit(sales[2])))
