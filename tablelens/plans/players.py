@@ -7,14 +7,12 @@ from one row per ``player_id``.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import clean_label
 from tablelens.operators import cluster as C
 from tablelens.operators.profile import numeric_profile
-from tablelens.operators.relational import join_lookup
 from tablelens.operators.scaling import fit_scaler
 from tablelens.operators.validation import run_parallel
 from tablelens.session import cut_lineage
