@@ -1,11 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words and word beginnings
-that tell toxic from harmless examples. A block-max inverted index finds the examples with the
-highest cosine exactly: examples lie in blocks, each with its largest
-weight per word; blocks whose upper bound can't reach the best examples
-found so far are never opened. The nearest examples vote, closer ones with
-more weight, and are returned as evidence.
+Examples and texts are TF-IDF vectors over all their words, each word weighted by how well it
+tells toxic from harmless examples; none is left out, so the insults of a small language count beside
+those of a large one. An inverted index gives the exact cosine of a text with every example.
+The nearest examples vote, closer ones with more weight, and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -20,102 +18,120 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.text import WORD, Memo
+from tablelens.llm.text import WORD
 from tablelens.session import cut_lineage, ship_package
 
 #: Labelled texts that become examples, chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
-#: Terms in the vectors at most. A term is telling from this chi-square value on, if it also has
-#: this share of the most telling term's.
-MAX_TERMS = 256
-MIN_CHI_SQUARE = 30.0
-MIN_SHARE = 0.05
-#: Lengths in bytes of the word beginnings that are terms beside whole words.
-STEMS = (4, 5, 6, 7)
 NEIGHBOURS = 15
+#: Words in more than this share of the examples are held as dense columns.
+COMMON = 0.08
 BLOCK = 64
+_TEXTS = 256
 
 
-def word_terms(word: bytes) -> list[bytes]:
-    """A word and its beginnings; a dash marks that more letters follow."""
-    return [word, *(word[:n] + b"-" for n in STEMS if len(word) > n)]
+def words_of(text: bytes | None) -> list[bytes]:
+    return WORD.findall((text or b"").lower())
 
 
-def repeated_terms(counts: Counter) -> Iterator[tuple[bytes, int]]:
-    """Terms with their counts; one that repeats is also a term of its own, twice and thrice.
-
-    A word beginning may turn up once by chance, so its repetition tells more.
-    """
-    for term, n in counts.items():
-        yield term, n
-        for times in range(2, min(n, 3) + 1):
-            yield b"%s*%d" % (term, times), 1
+def count_terms(text: bytes | None, terms: dict[bytes, int]) -> np.ndarray:
+    """Rows (term number, count) for the words of a whole text that some example holds."""
+    found = [(terms[w], n) for w, n in Counter(words_of(text)).items() if w in terms]
+    return np.array(found, np.int64).reshape(-1, 2)
 
 
-class TermCounter:
-    """Counts the indexed terms of whole texts."""
+class Postings:
+    """For each term, the examples that hold it and its weight in their vectors.
 
-    def __init__(self, terms: dict[bytes, int]):
-        self.terms = terms
-        plain = {t.partition(b"*")[0] for t in terms}
-        self.known = Memo(lambda word: [t for t in word_terms(word) if t in plain])
+    Terms of many examples are columns of a dense array instead, which a matrix product reads faster.
+    """
 
-    def __call__(self, text: bytes | None) -> tuple[tuple[int, int], ...]:
-        """Sorted (term number, count) pairs."""
-        known, terms = self.known, self.terms
-        found = Counter(t for w in WORD.findall((text or b"").lower()) if known[w] for t in known[w])
-        return tuple(sorted((terms[t], n) for t, n in repeated_terms(found) if t in terms))
+    def __init__(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, n_rows: int, n_terms: int):
+        order = np.argsort(term, kind="stable")
+        self.rows, self.weights = row[order].astype(np.min_scalar_type(n_rows)), weight[order].astype(np.float32)
+        self.size, self.n_rows = np.bincount(term, minlength=n_terms).astype(np.int32), n_rows
+        self._spread()
+
+    def _spread(self):
+        self.begin = np.cumsum(self.size) - self.size
+        common = np.flatnonzero(self.size > COMMON * self.n_rows)
+        self.column = np.full(len(self.size), -1)
+        self.column[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), -(-self.n_rows // BLOCK) * BLOCK), np.float32)
+        for own, a, n in zip(self.dense, self.begin[common], self.size[common]):
+            own[self.rows[a: a + n]] = self.weights[a: a + n]
+
+    def __getstate__(self):
+        """Only the lists travel to the tasks, which spread the common terms again."""
+        return self.rows, self.weights, self.size, self.n_rows
+
+    def __setstate__(self, state):
+        self.rows, self.weights, self.size, self.n_rows = state
+        self._spread()
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of each (terms, weights) vector with each example; a few columns of 0 follow."""
+        dense = np.zeros((len(vectors), len(self.dense)), np.float32)
+        for own, (at, weight) in zip(dense, vectors):
+            column = self.column[at]
+            own[column[column >= 0]] = weight[column >= 0]
+        out = dense @ self.dense
+        for own, (at, weight) in zip(out, vectors):
+            rare = self.column[at] < 0
+            at, weight = at[rare], weight[rare]
+            size = self.size[at]
+            place = np.repeat(self.begin[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            own += np.bincount(self.rows[place], np.repeat(weight, size) * self.weights[place], len(own))
+        return out
 
 
 @dataclass
 class ToxicityIndex:
-    """Unit TF-IDF vectors of examples in blocks, with each block's largest weights."""
+    """Unit vectors of examples as posting lists; an array with a row per example is turned into these."""
 
     terms: dict[bytes, int]
-    idf: np.ndarray
-    vectors: np.ndarray
+    importance: np.ndarray
+    vectors: Postings | np.ndarray
     toxic: np.ndarray
     ids: np.ndarray
     prior: float
 
     def __post_init__(self):
-        blocks = -(-len(self.vectors) // BLOCK)
-        padded = np.zeros((blocks * BLOCK, len(self.terms)), np.float32)
-        padded[: len(self.vectors)] = self.vectors
-        self.block_max = padded.reshape(blocks, BLOCK, len(self.terms)).max(1)
+        if isinstance(self.vectors, np.ndarray):
+            held = np.nonzero(self.vectors)
+            self.vectors = Postings(*held, self.vectors[held], *self.vectors.shape)
 
     def weigh(self, counts) -> tuple[np.ndarray, np.ndarray]:
         """The terms of a text and their weights in its unit vector."""
-        at = np.array([t for t, _ in counts], np.int64)
-        weight = (1 + np.log([n for _, n in counts])) * self.idf[at]
+        at, n = np.asarray(counts).T
+        weight = (1 + np.log(n)) * self.importance[at]
         return at, (weight / np.linalg.norm(weight)).astype(np.float32)
 
     def nearest(self, counts, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``k`` nearest examples that share a term, nearest first."""
-        at, weight = self.weigh(counts)
-        bounds = self.block_max[:, at] @ weight
-        rows, cosines = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        for block in np.argsort(-bounds, kind="stable"):
-            # Rounding may lift a cosine a little over its bound.
-            if bounds[block] <= 0 or len(rows) == k and bounds[block] < cosines[-1] - 1e-6:
-                break
-            own = self.vectors[block * BLOCK: (block + 1) * BLOCK, at] @ weight
-            rows = np.r_[rows, block * BLOCK + np.arange(len(own))]
-            cosines = np.r_[cosines, own]
-            best = np.lexsort((rows, -cosines))[:k]
-            best = best[cosines[best] > 0]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def score(self, counts) -> tuple[float, list[int]]:
-        """Distance-weighted share of toxic neighbours, and their ids as evidence."""
-        if not counts:
-            return self.prior, []
-        rows, cosines = self.nearest(counts)
-        if not len(rows):
-            return self.prior, []
-        vote = 1 / (1.1 - cosines.astype(float))
-        return float(np.clip(vote @ self.toxic[rows] / vote.sum(), 0, 1)), self.ids[rows].tolist()
+        return next(self.nearest_of_each([counts], k))
+
+    def nearest_of_each(self, texts: list, k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for cosines in self.vectors.cosines([self.weigh(counts) for counts in texts]):
+            # The k best blocks hold k examples at least as near as the least of their maxima.
+            best = cosines.reshape(-1, BLOCK).max(1)
+            least = np.partition(best, -k)[-k] if len(best) > k else 0
+            rows = np.flatnonzero((cosines >= least - 1e-5) & (cosines > 0))
+            own = cosines[rows].round(6)  # equal vectors may differ by rounding
+            order = np.lexsort((rows, -own))[:k]
+            yield rows[order], own[order]
+
+    def score(self, texts: list) -> list[tuple[float, list[int]]]:
+        """For each text's term counts, the distance-weighted share of toxic neighbours, and their ids."""
+        out = [(self.prior, [])] * len(texts)
+        known = [i for i, counts in enumerate(texts) if len(counts)]
+        for at in range(0, len(known), _TEXTS):
+            part = known[at: at + _TEXTS]
+            for i, (rows, cosines) in zip(part, self.nearest_of_each([texts[i] for i in part])):
+                if len(rows):
+                    vote = 1 / (1.1 - cosines.astype(float))
+                    out[i] = (float(np.clip(vote @ self.toxic[rows] / vote.sum(), 0, 1)), self.ids[rows].tolist())
+        return out
 
 
 def _term_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +139,7 @@ def _term_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen, hits = Counter(), Counter()
         for toxic, text in zip(batch.column(1).to_pylist(), batch.column(2)):
-            words = WORD.findall((text.as_py() or b"").lower())
-            terms = [t for t, _ in repeated_terms(Counter(t for w in words for t in word_terms(w)))]
+            terms = set(words_of(text.as_py()))
             seen.update(terms)
             if toxic:
                 hits.update(terms)
@@ -134,12 +149,11 @@ def _term_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _vectors(batches: Iterable[pa.RecordBatch], terms: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    count = TermCounter(terms)
     for batch in batches:
-        counts = [count(t.as_py()) for t in batch.column(2)]
+        counts = [count_terms(t.as_py(), terms) for t in batch.column(2)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([[t for t, _ in c] for c in counts], pa.list_(pa.int32())),
-             pa.array([[n for _, n in c] for c in counts], pa.list_(pa.int32()))], ["id", "toxic", "terms", "counts"])
+            [batch.column(0), batch.column(1), pa.array([c[:, 0] for c in counts], pa.list_(pa.int32())),
+             pa.array([c[:, 1] for c in counts], pa.list_(pa.int32()))], ["id", "toxic", "terms", "counts"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -160,36 +174,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     n, bad = float(size[0]), float(size[1])
     if not n:
         return ToxicityIndex({}, np.zeros(0), np.zeros((0, 0), np.float32), np.zeros(0), np.zeros(0), 0.5)
-    seen, hits = F.col("seen"), F.col("hits")
-    spread = F.greatest(seen * (n - seen) * bad * (n - bad), F.lit(1e-9))
-    telling = (examples.mapInArrow(_term_totals, "term binary, seen long, hits long").groupBy("term")
-               .agg(F.sum("seen").cast("double").alias("seen"), F.sum("hits").cast("double").alias("hits"))
-               .withColumn("chi_square", n * (hits * n - seen * bad) ** 2 / spread)
-               .where(F.col("chi_square") >= MIN_CHI_SQUARE)
-               .orderBy(F.desc("chi_square"), "term").limit(MAX_TERMS).collect())
-    telling = [r for r in telling if r["chi_square"] >= MIN_SHARE * telling[0]["chi_square"]]
-    terms = {bytes(r["term"]): i for i, r in enumerate(telling)}
-    idf = np.log((1 + n) / np.array([r["seen"] for r in telling], float))
-    rows = (examples.mapInArrow(lambda b: _vectors(b, terms), "id long, toxic int, terms array<int>, counts array<int>")
-            .toPandas())
-    rows = rows.assign(key=[tuple(t) for t in rows["terms"]]).sort_values(["key", "id"])
-    empty = rows["key"].map(len) == 0
-    prior = (rows["toxic"][empty].sum() + bad / n) / (empty.sum() + 1)
-    rows = rows[~empty]  # without an indexed term an example is near to no text
-    index = ToxicityIndex(terms, idf, np.zeros((len(rows), len(terms)), np.float32),
-                          rows["toxic"].to_numpy(float), rows["id"].to_numpy(), float(prior))
-    for i, (at, counts) in enumerate(zip(rows["terms"], rows["counts"])):
-        where, weight = index.weigh(list(zip(at, counts)))
-        index.vectors[i, where] = weight
-    index.__post_init__()
-    return index
+    found = (examples.mapInArrow(_term_totals, "term binary, seen long, hits long").groupBy("term")
+             .agg(F.sum("seen").alias("seen"), F.sum("hits").alias("hits")).orderBy("term").toArrow())
+    terms = {t: i for i, t in enumerate(found["term"].to_pylist())}
+    seen, hits = (found[c].to_numpy().astype(float) for c in ("seen", "hits"))
+    # The squared correlation of a word with the label; no word's is 0, so that each counts.
+    spread = np.maximum(seen * (n - seen) * bad * (n - bad), 1)
+    importance = np.log((1 + n) / seen) * ((hits * n - seen * bad) ** 2 / spread + 1 / n ** 2)
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    rows = examples.mapInArrow(lambda b: _vectors(b, shared.value),
+                               "id long, toxic int, terms array<int>, counts array<int>").toArrow().combine_chunks()
+    ids, toxic = rows["id"].to_numpy(), rows["toxic"].to_numpy().astype(float)
+    size = rows["terms"].combine_chunks().value_lengths().to_numpy()
+    empty = size == 0
+    prior = (toxic[empty].sum() + bad / n) / (empty.sum() + 1)
+    order = np.argsort(ids, kind="stable")
+    row = np.repeat(np.argsort(order), size)
+    term, counts = (rows[c].combine_chunks().flatten().to_numpy() for c in ("terms", "counts"))
+    weight = (1 + np.log(counts)) * importance[term]
+    weight /= np.sqrt(np.bincount(row, weight ** 2, len(ids)))[row]
+    return ToxicityIndex(terms, importance, Postings(row, term, weight, len(ids), len(terms)), toxic[order], ids[order],
+                         float(prior))
 
 
 def toxicity(docs: DataFrame, index: ToxicityIndex, text: Column) -> Column:
     """A struct column (score, evidence) for ``text``: 0 to 1, and the nearest examples' ids.
 
-    A text without indexed terms, a null or empty one too, has no neighbour
-    and scores the share of toxic examples among those without such terms.
+    A text without a word of the examples, a null or empty one too, has no
+    neighbour and scores the share of toxic examples among those without words.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -198,8 +210,9 @@ def toxicity(docs: DataFrame, index: ToxicityIndex, text: Column) -> Column:
     @F.pandas_udf("score double, evidence array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
-        known, count = Memo(model.score, 10_000), TermCounter(model.terms)  # many texts hold the same terms
-        return pd.DataFrame([known[count(t)] for t in texts],
-                            columns=["score", "evidence"])
+        found = []
+        for at in range(0, len(texts), _TEXTS):
+            found += model.score([count_terms(t, model.terms) for t in texts.iloc[at: at + _TEXTS]])
+        return pd.DataFrame(found, columns=["score", "evidence"])
 
     return score(text.cast("binary"))

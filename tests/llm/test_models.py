@@ -112,3 +112,15 @@ def test_toxicity_of_unseen_texts(spark):
     assert all(len(r["evidence"]) > 0 and all(e % 4 == 0 for e in r["evidence"]) for r in got if r["toxic"])
     nothing = fit_toxicity(docs, docs.limit(0))
     assert docs.select(toxicity(docs, nothing, F.col("text"))["score"]).distinct().collect() == [(0.5,)]
+
+
+def test_toxic_words_of_a_small_language_count_beside_a_large_one(spark):
+    # Made-up texts; "grumble" and "zwurbel" stand for insults in a large and a small language.
+    rng = random.Random(4)
+    make = lambda letters: " ".join("".join(rng.choices(letters, k=2)) for _ in range(25))
+    rows = [(i, make("abcdef") + " grumble" * (i % 4 == 0), int(i % 4 == 0)) for i in range(2000)]
+    rows += [(i, make("uvwxyz") + " zwurbel" * (i % 4 == 0), int(i % 4 == 0)) for i in range(2000, 2060)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = fit_toxicity(docs, docs.where("doc_id < 2030").select("doc_id", "toxic"))
+    got = docs.where("doc_id >= 2030").select("toxic", toxicity(docs, index, F.col("text")).alias("f")).collect()
+    assert all((r["f"]["score"] >= 0.5) == bool(r["toxic"]) for r in got)
