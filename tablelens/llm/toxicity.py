@@ -148,6 +148,16 @@ def _term_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([hits[t] for t in seen], pa.int64())], ["term", "seen", "hits"])
 
 
+def _document_totals(batches: Iterable[pa.RecordBatch], terms: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """How many documents hold each term."""
+    held = Counter()
+    for batch in batches:
+        for text in batch.column(0):
+            held.update(filter(terms.__contains__, set(words_of(text.as_py()))))
+    yield pa.RecordBatch.from_arrays([pa.array([terms[t] for t in held], pa.int32()),
+                                      pa.array(list(held.values()), pa.int64())], ["term", "held"])
+
+
 def _vectors(batches: Iterable[pa.RecordBatch], terms: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = [count_terms(t.as_py(), terms) for t in batch.column(2)]
@@ -160,8 +170,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic", *, max_examples: int = MAX_EXAMPLES) -> ToxicityIndex:
     """Index up to ``max_examples`` whole texts that ``labels`` marks toxic (1) or not (0).
 
-    Null labels, and labels without a document, teach nothing; equal texts
-    teach once. Without any example every text scores 0.5.
+    How rare a word is, all of ``docs`` tell. Null labels, and labels without
+    a document, teach nothing; equal texts teach once. Without any example every text scores 0.5.
     """
     ship_package(docs.sparkSession)
     chosen = (labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("toxic"))
@@ -178,10 +188,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
              .agg(F.sum("seen").alias("seen"), F.sum("hits").alias("hits")).orderBy("term").toArrow())
     terms = {t: i for i, t in enumerate(found["term"].to_pylist())}
     seen, hits = (found[c].to_numpy().astype(float) for c in ("seen", "hits"))
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    totals = (texts.select("text").mapInArrow(lambda b: _document_totals(b, shared.value), "term int, held long")
+              .groupBy("term").agg(F.sum("held").alias("held")).toArrow())
+    held = np.zeros(len(terms))
+    held[totals["term"].to_numpy()] = totals["held"].to_numpy()
     # The squared correlation of a word with the label; no word's is 0, so that each counts.
     spread = np.maximum(seen * (n - seen) * bad * (n - bad), 1)
-    importance = np.log((1 + n) / seen) * ((hits * n - seen * bad) ** 2 / spread + 1 / n ** 2)
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    importance = np.log((1 + docs.count()) / held) * ((hits * n - seen * bad) ** 2 / spread + 1 / n ** 2)
     rows = examples.mapInArrow(lambda b: _vectors(b, shared.value),
                                "id long, toxic int, terms array<int>, counts array<int>").toArrow().combine_chunks()
     ids, toxic = rows["id"].to_numpy(), rows["toxic"].to_numpy().astype(float)

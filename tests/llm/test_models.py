@@ -124,3 +124,13 @@ def test_toxic_words_of_a_small_language_count_beside_a_large_one(spark):
     index = fit_toxicity(docs, docs.where("doc_id < 2030").select("doc_id", "toxic"))
     got = docs.where("doc_id >= 2030").select("toxic", toxicity(docs, index, F.col("text")).alias("f")).collect()
     assert all((r["f"]["score"] >= 0.5) == bool(r["toxic"]) for r in got)
+
+
+def test_rarity_of_words_comes_from_all_documents(spark):
+    # Made-up texts; "grumble" and "mumble" stand for insults, and unlabelled texts hold only the latter.
+    rows = [(i, ("grumble mumble" if i % 2 else "kind words") + f" w{i}", i % 2) for i in range(20)]
+    rows += [(i, f"mumble w{i}", None) for i in range(20, 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    rare, common = (index.importance[index.terms[w]] for w in (b"grumble", b"mumble"))
+    assert rare / common == pytest.approx(np.log(101 / 10) / np.log(101 / 90))
