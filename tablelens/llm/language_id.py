@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.text import wide_hash
 from tablelens.session import ship_package
 
 UNDETERMINED = "und"
@@ -98,22 +99,23 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", *,
                   texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn 3-gram log-odds from about ``texts_per_language`` whole texts of each language.
+    """Learn 3-gram log-odds from about ``texts_per_language`` different whole texts of each language.
 
-    Rows with a null text or language teach nothing. With one language or
+    Equal texts of a language teach once. Rows with a null text or language teach nothing. With one language or
     none, the model knows just that.
     """
     ship_package(docs.sparkSession)
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", *wide_hash(F.col("text"))).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0), np.float32))
     share = F.lit(0.0)
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, texts_per_language / n)).otherwise(share)
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    sample = labelled.where(draw < share).select("lang", F.col("text").cast("binary"))
+    sample = labelled.where(draw < share).distinct().select("lang", F.col("text").cast("binary"))
     counts = (sample.mapInArrow(_count, "lang string, bucket int, n double")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(sizes)

@@ -134,3 +134,12 @@ def test_rarity_of_words_comes_from_all_documents(spark):
     index = fit_toxicity(docs, docs.select("doc_id", "toxic"))
     rare, common = (index.importance[index.terms[w]] for w in (b"grumble", b"mumble"))
     assert rare / common == pytest.approx(np.log(101 / 10) / np.log(101 / 90))
+
+
+def test_copies_of_a_text_teach_a_language_once(spark):
+    # Made-up texts.
+    rng = random.Random(6)
+    rows = [(words(rng, 12), g) for g in ("aa", "bb") for _ in range(60)]
+    once, often = (spark.createDataFrame(r, "text string, lang string") for r in (rows, rows + rows[:4] * 50))
+    want, got = (fit_languages(t, texts_per_language=30) for t in (once, often))
+    assert np.array_equal(want.weights, got.weights)
