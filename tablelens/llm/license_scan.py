@@ -68,7 +68,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     highest containment found.
 
     * A null or empty text has no words, no labels and score 0.
-    * Rows that repeat both id and text give one row; a null id stays null.
+    * Rows that repeat both id and text give a row each, with the counts of one text; a null id stays null.
     * An empty table gives an empty result.
     """
     if any(len(t.words) > OVERLAP_WORDS for t in templates):
@@ -91,9 +91,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         need = math.ceil(t.containment * len(own) - 1e-9)
         rows += [(word, at, own, need, number, t.label, t.words if t.phrase else None)
                  for at, word in enumerate(own[: len(own) - need + 1])]
+    leads = {row[0]: at for at, row in reversed([*enumerate(rows)])}
     index = docs.sparkSession.createDataFrame(
-        rows, "word string, at int, own array<string>, need int, template int, label string, "
-              "phrase array<string>")
+        [(*row, leads[row[0]] == at) for at, row in enumerate(rows)],
+        "word string, at int, own array<string>, need int, template int, label string, "
+        "phrase array<string>, leads boolean")
     rare = sorted({r[0] for r in rows})
     least = min(r[3] for r in rows)
 
@@ -105,7 +107,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .alias("b")).select("id", "version", "n_words", "b.*")
     known = blocks.withColumn("tokens", F.array_intersect(literal(order), F.col("block")))
     prefix = F.when(F.size("tokens") >= least, F.array_intersect("tokens", literal(rare)))
-    met = (known.withColumn("word", F.explode_outer(prefix))
+    met = (known.select("*", F.posexplode_outer(prefix).alias("nth", "word"))
            .where("start = 0 or word is not null")  # a row for each document at least
            .join(F.broadcast(index), "word", "left"))  # as many rows as templates have words
     place = F.array_position("tokens", F.col("word")) - 1
@@ -118,7 +120,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = (matched.withColumn("places", F.when(F.col("hit") & F.col("phrase").isNotNull(), spots))
              .withColumn("hit", F.col("hit") & (F.col("phrase").isNull() | (F.size("places") > 0)))
              .withColumn("placed", F.col("hit") & F.col("phrase").isNotNull()))
+    # Exactly one row of each input row is its first.
+    first = (F.col("start") == 0) & (F.coalesce("nth", F.lit(0)) == 0) & F.coalesce("leads", F.lit(True))
     return (found.groupBy("id", "version").agg(
+        F.count_if(first).cast("int").alias("copies"),
         F.max("n_words").alias("n_words"),
         F.coalesce(F.sum(F.when(F.col("placed"), F.size("places"))), F.lit(0)).alias("n_phrases"),
         F.min(F.when(F.col("placed"), F.col("start") + F.array_min("places"))).cast("long").alias("first_word"),
@@ -126,4 +131,6 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.array_sort(F.collect_set(F.when(F.col("placed"), F.col("label")))).alias("phrase_labels"),
         F.array_sort(F.collect_set(F.when(F.col("hit"), F.col("label")))).alias("labels"),
         F.coalesce(F.max(F.when(F.col("hit"), F.col("overlap") / F.size("own"))), F.lit(0.0)).alias("score"))
+        .withColumn("n_phrases", F.expr("n_phrases div copies"))
+        .withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).drop("copies")
         .withColumnRenamed("id", id_col))

@@ -143,3 +143,10 @@ def test_copies_of_a_text_teach_a_language_once(spark):
     once, often = (spark.createDataFrame(r, "text string, lang string") for r in (rows, rows + rows[:4] * 50))
     want, got = (fit_languages(t, texts_per_language=30) for t in (once, often))
     assert np.array_equal(want.weights, got.weights)
+
+
+def test_repeated_rows_keep_the_license_counts_of_one_text(spark):
+    text = "MIT license, cc by, mit license. GNU General Public License"
+    rows = [(1, text), (1, text), (1, "cc by"), (2, text), (3, "none"), (3, "none"), (3, "none"), (None, None), (None, None)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_phrases").collect()
+    assert sorted((r[0] or 0, r[1]) for r in got) == [(0, 0), (0, 0), (1, 1), (1, 4), (1, 4), (2, 4), (3, 0), (3, 0), (3, 0)]
