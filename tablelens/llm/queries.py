@@ -1,4 +1,4 @@
-"""Ready-made jobs over the tables ``documents``, ``pages``, ``labels`` and ``benchmark``.
+"""Ready-made jobs over the tables ``documents``, ``embeddings``, ``pages``, ``labels`` and ``benchmark``.
 
 Each takes a session and the folder of the tables, runs one operator over
 the whole table and reports its result as ids, counts and digests.
@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.decontamination import find_contamination
+from tablelens.llm.embedding_dedup import near_duplicate_vectors
 from tablelens.llm.exact_dedup import exact_duplicates
+from tablelens.llm.hard_negatives import mine_hard_negatives
 from tablelens.llm.language_id import fit_languages, identify_language
 from tablelens.llm.license_scan import scan_licenses
 from tablelens.llm.line_dedup import drop_repeated_lines
+from tablelens.llm.manifest import manifest_proofs
 from tablelens.llm.packing import pack_documents
 from tablelens.llm.simhash_dedup import near_duplicates
 from tablelens.llm.substring_dedup import remove_repeated_passages
@@ -111,3 +114,24 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(spark, path).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, group and fate of each embedding among near-duplicates."""
+    return near_duplicate_vectors(load_table(spark, folder, "embeddings"))
+
+
+def hard_negative_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding. A seventh of the labels move on by one, so that
+    copies with different labels occur."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = load_table(spark, folder, "embeddings").withColumn("label", moved)
+    return mine_hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of each document against the dataset's root, with a seventh of the lengths changed to show it."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.lit(False))
+    observed = [*fields[:3], F.col("n_chars") + changed.cast("int"), fields[4]]
+    return manifest_proofs(load_table(spark, folder, "documents"), fields, observed)
