@@ -189,7 +189,7 @@ def fit_forest(df, features, label, n_trees=100, max_depth=12, min_leaf=1,
     est = RandomForestRegressor(
         featuresCol="_features", labelCol="_label", numTrees=int(n_trees), maxDepth=depth,
         minInstancesPerNode=int(min_leaf), featureSubsetStrategy=max_features, seed=seed,
-        maxBins=max_bins, maxMemoryInMB=1024, cacheNodeIds=depth > DEEP_TREE, subsamplingRate=1.0,
+        maxBins=max_bins, maxMemoryInMB=256, cacheNodeIds=depth > DEEP_TREE, subsamplingRate=1.0,
         bootstrap=True)
     return MLlibModel(list(features), est.fit(_assemble(df, features, label)), "rf")
 

@@ -26,6 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelens.session import ship_package
 
@@ -112,6 +113,47 @@ def shap_batch(x: np.ndarray, trees: list[dict]) -> tuple[np.ndarray, float]:
     return phi / total_w, base / total_w
 
 
+def partial_forest_predictions(held: DataFrame, nodes: pd.DataFrame, features: list[str],
+                               parts: list[tuple[int, int | None]]) -> DataFrame:
+    """Append ``predictions``: those of smaller forests that a fitted forest contains.
+
+    A part (n, depth) is the mean of the first n trees, cut below ``depth``
+    levels (None: uncut). Growing a tree less deep gives the same upper
+    levels, and each inner node knows the mean of its rows, so one large
+    forest answers for all smaller ones.
+    """
+    ship_package(held.sparkSession)
+    nodes = nodes.sort_values(["treeID", "id"])
+    sizes = nodes.groupby("treeID").size().to_numpy()
+    roots = np.r_[0, np.cumsum(sizes)[:-1]]
+    first = np.repeat(roots, sizes)
+    feature, threshold, value = (nodes[c].to_numpy() for c in ("feature", "threshold", "prediction"))
+    leaf = nodes["leftChild"].to_numpy() < 0
+    itself = np.arange(len(nodes))
+    left = np.where(leaf, itself, first + nodes["leftChild"].to_numpy())
+    right = np.where(leaf, itself, first + nodes["rightChild"].to_numpy())
+    split = np.where(leaf, 0, feature).astype(int)
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[features].to_numpy(float)
+            rows = np.arange(len(x))[:, None]
+            at, level = np.tile(roots, (len(x), 1)), 0
+            found = [None] * len(parts)
+            while True:
+                done = leaf[at].all()
+                for i, (n, depth) in enumerate(parts):
+                    if found[i] is None and (done or level == depth):
+                        found[i] = value[at[:, :n]].mean(axis=1)
+                if done:
+                    break
+                at, level = np.where(x[rows, split[at]] <= threshold[at], left[at], right[at]), level + 1
+            yield pdf.assign(predictions=list(np.column_stack(found)))
+
+    schema = T.StructType([*held.schema.fields, T.StructField("predictions", T.ArrayType(T.DoubleType()))])
+    return held.mapInPandas(run, schema)
+
+
 def forest_tables(spark: SparkSession, model, path: str) -> dict:
     nodes = node_table(spark, model, path)
     n_features = model.numFeatures

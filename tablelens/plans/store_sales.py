@@ -11,9 +11,12 @@ encoding, z-scoring) is always fitted on the rows a model trains on.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import random
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -24,9 +27,10 @@ from tablelens.operators import models as MD
 from tablelens.operators import validation as V
 from tablelens.operators.boosting import boosted_predictions
 from tablelens.operators.encode import Encoder
-from tablelens.operators.relational import group_positions, hash_bucket, positions, ranked_shares
+from tablelens.operators.relational import hash_bucket, positions, ranked_shares
 from tablelens.operators.sampling import contiguous_folds, seeded_split
-from tablelens.operators.trees import forest_tables, gain_importance, tree_shap
+from tablelens.operators.trees import (forest_tables, gain_importance, node_table, partial_forest_predictions,
+                                       tree_shap)
 from tablelens.plans.spending import _run_dir
 from tablelens.plans.store_days import (KEYS, SEED, TRAIN_SIZE, current_reports, day_bucket, fit_yeo_johnson,
                                         inverse_yeo_johnson, labelled_reports, yeo_johnson)
@@ -60,6 +64,7 @@ BLEND_GRID = {
     "svr__gamma": ["scale", "auto", 0.01, 0.1, 1],
 }
 BLEND_DRAWS = 30
+PARALLEL_FORESTS = 8
 
 _MEMO: dict = {}
 
@@ -193,6 +198,7 @@ def store_sales_cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def leaderboard_rows(spark, base_dir) -> list[tuple]:
     def make():
+        experiment(spark, base_dir)  # built once, before the fits share it
         results = V.run_parallel([lambda m=m: (m, cross_validated(spark, base_dir, m))
                                   for m in LEADERBOARD_MODELS], parallelism=2)
         rows = []
@@ -213,26 +219,65 @@ def store_sales_model_leaderboard(spark: SparkSession, base_dir: str) -> DataFra
     return spark.read.parquet(path)
 
 
-def _grid():
-    out = []
-    for t in RF_GRID["n_trees"]:
-        for d in RF_GRID["max_depth"]:
-            for leaf in RF_GRID["min_leaf"]:
-                for f in RF_GRID["max_features"]:
-                    out.append({"n_trees": t, "max_depth": d, "min_leaf": leaf, "max_features": f})
-    return out
+def saved_scores(spark: SparkSession, base_dir: str, search: str,
+                 jobs: dict[str, Callable[[], list[float]]]) -> dict[str, list[float]]:
+    """Run jobs side by side and save the scores of each as soon as it ends.
+
+    Scores saved for the same reports are read back instead, so later
+    sessions reuse a search, and one that was interrupted goes on where it stopped.
+    """
+    folder = f"{_run_dir(spark, base_dir, 'store_sales_trials')}/{table_version(spark, base_dir, 'store_days')}/{search}"
+    schema = "job string, scores array<double>"
+    try:
+        done = {r["job"]: r["scores"] for r in spark.read.schema(schema).json(f"{folder}/*").collect()}
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        done = {}
+
+    def run(job):
+        scores = jobs[job]()
+        spark.createDataFrame([(job, scores)], schema).write.mode("overwrite").json(f"{folder}/{job}")
+        return job, scores
+
+    return done | dict(V.run_parallel([lambda j=j: run(j) for j in jobs if j not in done], PARALLEL_FORESTS))
+
+
+def forest_rmse(exp: V.Experiment, path: str, fold: int, params: dict, parts: list[tuple[int, int | None]]) -> list[float]:
+    """RMSE on one fold of the smaller forests ``parts`` within a forest fitted to the others."""
+    prep, model, prepared = exp.fit(exp.rows.where(F.col("fold") != fold), fitter("rf", **params))
+    prepared.unpersist()
+    nodes = node_table(exp.rows.sparkSession, model.model, path)
+    held = prep.transform(exp.rows.where(F.col("fold") == fold), [*KEYS, LABEL])
+    scored = partial_forest_predictions(held, nodes, prep.features, parts)
+    return list(scored.agg(*[F.sqrt(F.avg((F.col(LABEL) - F.col("predictions")[i]) ** 2))
+                             for i in range(len(parts))]).first())
 
 
 def grid_results(spark, base_dir) -> list[tuple]:
+    """Fold-mean RMSE of the untuned forest and of the whole grid, and the chosen parameters.
+
+    For each leaf size and feature choice, one forest of the largest size is
+    fitted per fold; all numbers of trees and depths are read from it.
+    """
     def make():
         untuned = dict(MD.DEFAULTS["rf"])
-        combos = [untuned] + _grid()
-        results = V.run_parallel([lambda c=c: cross_validated(spark, base_dir, "rf", **c)
-                                  for c in combos], parallelism=2)
-        rows = []
-        for c, per_fold in zip(combos, results):
-            m, s = V.mean_std([f["rmse"] for f in per_fold])
-            rows.append([c["n_trees"], c["max_depth"], c["min_leaf"], c["max_features"], m, s])
+        sizes = [(t, d) for t in RF_GRID["n_trees"] for d in RF_GRID["max_depth"]]
+        deepest = None if None in RF_GRID["max_depth"] else max(RF_GRID["max_depth"])
+        fits = [(untuned, [(untuned["n_trees"], untuned["max_depth"])])] + [
+            ({"n_trees": max(RF_GRID["n_trees"]), "max_depth": deepest, "min_leaf": leaf, "max_features": f}, sizes)
+            for leaf in RF_GRID["min_leaf"] for f in RF_GRID["max_features"]]
+        exp = experiment(spark, base_dir)
+        run = f"{_run_dir(spark, base_dir, 'forest_folds')}/{uuid.uuid4().hex}"
+        name = lambda p, fold: f"trees-{p['n_trees']}-leaf-{p['min_leaf']}-{p['max_features']}-fold-{fold}"
+        scores = saved_scores(spark, base_dir, "forest_grid", {
+            name(p, fold): lambda p=p, parts=parts, fold=fold: forest_rmse(exp, f"{run}/{name(p, fold)}", fold, p, parts)
+            for p, parts in fits for fold in range(FOLDS)})
+        combos, rows = [], []
+        for p, parts in fits:
+            for (trees, depth), per_fold in zip(parts, zip(*[scores[name(p, fold)] for fold in range(FOLDS)])):
+                combos.append({**p, "n_trees": trees, "max_depth": depth})
+                rows.append([trees, depth, p["min_leaf"], p["max_features"], *V.mean_std(per_fold)])
         best = min(range(len(rows)), key=lambda i: (rows[i][4], i))   # untuned (i=0) wins ties
         return [(*r, i == best) for i, r in enumerate(rows)], combos[best]
     return _memo(spark, base_dir, "rf_grid", make)
@@ -371,14 +416,14 @@ def learning_curve(spark, base_dir, name: str, params: dict, all_rows: bool = Fa
             tr = V.scores(model.predict(prepared), LABEL)["rmse"]
             cv = V.scores(exp.predict(prep, model, held), LABEL)["rmse"]
             prepared.unpersist()
-            return size, fold, tr, cv
+            return [tr, cv]
 
-        jobs = [lambda s=s, f=f: one(s, f) for s in sizes for f in range(FOLDS)]
-        out = V.run_parallel(jobs)
+        search = f"curve-{hashlib.sha1(key.encode()).hexdigest()[:12]}"
+        out = saved_scores(spark, base_dir, search, {
+            f"{s}-fold-{f}": lambda s=s, f=f: one(s, f) for s in sizes for f in range(FOLDS)})
         curve = []
         for s in sizes:
-            tr = [o[2] for o in out if o[0] == s]
-            cv = [o[3] for o in out if o[0] == s]
+            tr, cv = zip(*[out[f"{s}-fold-{f}"] for f in range(FOLDS)])
             cm, cs = V.mean_std(cv)
             curve.append((s, V.mean_std(tr)[0], cm, cs))
         return curve
@@ -441,30 +486,34 @@ def permuted_r2_drop(prepared: DataFrame, model, features: list[str], label: str
                      keys: list[str], repeats: int, seed: int) -> list[tuple]:
     """(feature, mean drop in R2, population std) over seeded permutations.
 
-    Each (feature, repeat) ranks the rows by a seeded hash; row i takes the
-    feature value of the row whose key-order position equals its hash
-    rank, which permutes the column and keeps its multiset.
+    Rows are numbered in a random order. In each repeat, row p takes a
+    feature's value from row (a p + b) mod n, with a coprime to n: a
+    permutation that needs no sorting. One join fetches the donors of a repeat for all features.
     """
-    # Any fixed total order of the rows will do: by hash bucket, then by key.
-    base = positions(prepared, [F.col(k) for k in keys],
-                     hash_bucket(F.xxhash64(*keys), prepared.count()), name="_pos")
-    base = cut_lineage(base)
+    n = prepared.count()
+    hashed = prepared.withColumn("_order", F.xxhash64(F.lit(seed), *keys))
+    base = cut_lineage(positions(hashed, [F.col("_order"), *[F.col(k) for k in keys]],
+                                 hash_bucket(F.col("_order"), n), name="_pos").drop("_order"))
     baseline = V.scores(model.predict(base), label)["r2"]
-    combos = F.explode(F.array(*[F.struct(F.lit(f).alias("_feature"), F.lit(r).alias("_repeat"))
-                                 for f in features for r in range(repeats)])).alias("_c")
-    expanded = base.select("*", combos).select("*", "_c._feature", "_c._repeat").drop("_c")
-    expanded = expanded.withColumn(
-        "_h", F.xxhash64(F.lit(seed), F.col("_feature"), F.col("_repeat"), *[F.col(k) for k in keys]))
-    ranked = group_positions(expanded, ["_feature", "_repeat"], ["_h", *keys], name="_rank")
-    donors = base.select(F.col("_pos").alias("_rank"), *[F.col(f).alias(f"_d_{f}") for f in features])
-    joined = ranked.join(donors, "_rank")
-    swapped = joined.select(
-        "_feature", "_repeat", label,
-        *[F.when(F.col("_feature") == f, F.col(f"_d_{f}")).otherwise(F.col(f)).alias(f)
-          for f in features])
-    pred = model.predict(swapped)
+    draw, most = random.Random(seed), max(1, min(n, 2 ** 62 // max(n, 1)))  # so that a * p fits into 64 bits
+    turns = []
+    while len(turns) < repeats:
+        a = draw.randint(1, most)
+        if math.gcd(a, n) == 1:
+            turns.append(F.struct(F.lit(len(turns)).alias("_repeat"), F.lit(a).cast("long").alias("a"),
+                                  F.lit(draw.randrange(n)).cast("long").alias("b")))
+    donors = base.select(F.col("_pos").alias("_donor"), F.struct(*features).alias("_from"))
+    # Predicting costs far more than moving a row, so rows are spread over all cores even if they are few.
+    spark = prepared.sparkSession
+    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    met = (base.select(label, "_pos", F.struct(*features).alias("_own"), F.explode(F.array(*turns)).alias("_t"))
+           .withColumn("_donor", F.pmod(F.col("_t.a") * F.col("_pos") + F.col("_t.b"), F.lit(n)))
+           .join(donors, "_donor").repartition(spread))
+    swaps = F.explode(F.array(*[F.struct(F.lit(f).alias("_feature"), *[
+        F.col("_from" if g == f else "_own")[g].alias(g) for g in features]) for f in features]))
+    swapped = met.select(label, F.col("_t._repeat").alias("_repeat"), swaps.alias("_s")).select(label, "_repeat", "_s.*")
     e = F.col(label) - F.col("prediction")
-    per = pred.groupBy("_feature", "_repeat").agg(
+    per = model.predict(swapped).groupBy("_feature", "_repeat").agg(
         (1 - F.avg(e * e) / F.var_pop(label)).alias("_r2"))
     drops = per.select("_feature", (F.lit(baseline) - F.col("_r2")).alias("d"))
     out = drops.groupBy("_feature").agg(F.avg("d").alias("m"), F.stddev_pop("d").alias("s"))
