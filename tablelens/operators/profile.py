@@ -2,9 +2,8 @@
 
 Exact profiles scan the table twice with all columns in one aggregate per
 pass (statistics, then outliers against the fences found in the first
-pass). Quartiles use Spark's exact ``percentile``; for very large or
-high-cardinality columns ``approx_numeric_profile`` uses the mergeable
-``percentile_approx`` sketch instead.
+pass). Quartiles are exact and come from distributed selection
+(``quantiles``); ``approx_numeric_profile`` reads them from a sketch alone.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.columns import (is_missing, log_need, nan_to_null,
                                          skew_bias_corrected, skew_dist)
+from tablelens.operators.quantiles import exact_quantiles
 from tablelens.operators.relational import has_at_most
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -59,14 +59,14 @@ def numeric_stats(df: DataFrame, fields: list[str]) -> dict[str, dict]:
         exprs += [
             F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
-            F.max(x).alias(f"max{i}"), F.percentile(x, F.array(*[F.lit(q) for q in QUARTILES]))
-            .alias(f"q{i}"), F.skewness(x).alias(f"sk{i}"),
+            F.max(x).alias(f"max{i}"), F.skewness(x).alias(f"sk{i}"),
         ]
     row = df.agg(*exprs).first()
+    quartiles = exact_quantiles(df, {f: F.col(f) for f in fields}, QUARTILES)
     out = {}
     for i, f in enumerate(fields):
         n = row[f"n{i}"]
-        qs = row[f"q{i}"] or [None, None, None]
+        qs = quartiles[f] or [None, None, None]
         sk = row[f"sk{i}"]
         if n < 3:
             skew = None

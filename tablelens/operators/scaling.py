@@ -1,4 +1,4 @@
-"""Column scalers fitted by one aggregate and applied as projections.
+"""Column scalers fitted by aggregates and applied as projections.
 
 * z-score: (x - mean) / population std
 * min-max: (x - min) / (max - min)
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import nan_to_null
+from tablelens.operators.quantiles import exact_quantiles
 
 METHODS = ("zscore", "minmax", "maxabs", "robust", "raw")
 
@@ -48,7 +49,7 @@ class Scaler:
 
 
 def fit_scaler(df: DataFrame, cols: list[str], method: str = "zscore") -> Scaler:
-    """Fit one scaler per column in a single aggregate pass."""
+    """Fit one scaler per column from aggregates."""
     if method not in METHODS:
         raise ValueError(f"unknown scaling {method!r}")
     if method == "raw":
@@ -62,14 +63,12 @@ def fit_scaler(df: DataFrame, cols: list[str], method: str = "zscore") -> Scaler
             exprs += [F.min(x).alias(f"a{i}"), (F.max(x) - F.min(x)).alias(f"b{i}")]
         elif method == "maxabs":
             exprs += [F.lit(0.0).alias(f"a{i}"), F.max(F.abs(x)).alias(f"b{i}")]
-        else:
-            q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-            exprs += [q.alias(f"q{i}")]
-    row = df.agg(*exprs).first()
+    quartiles = exact_quantiles(df, {c: F.col(c) for c in cols}, [0.25, 0.5, 0.75]) if method == "robust" else {}
+    row = df.agg(*exprs).first() if exprs else None
     center, scale = {}, {}
     for i, c in enumerate(cols):
         if method == "robust":
-            q = row[f"q{i}"]
+            q = quartiles[c]
             center[c] = None if q is None else q[1]
             scale[c] = None if q is None else q[2] - q[0]
         else:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import clean_label
 from tablelens.operators import cluster as C
 from tablelens.operators.profile import numeric_profile
+from tablelens.operators.quantiles import exact_quantiles
 from tablelens.operators.scaling import fit_scaler
 from tablelens.operators.validation import run_parallel
 from tablelens.session import cut_lineage
@@ -98,13 +99,18 @@ def player_kmeans_centres(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def player_segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    seg = player_segments(spark, base_dir)
+    seg = cut_lineage(player_segments(spark, base_dir))
     long = seg.select("cluster", F.explode(F.array(*[
         F.struct(F.lit(m).alias("field"), F.col(m).alias("v")) for m in MEASURES])).alias("kv")) \
         .select("cluster", "kv.field", "kv.v")
-    return long.groupBy("cluster", "field").agg(
-        F.count(F.lit(1)).alias("n_members"), F.avg("v").alias("mean"), F.min("v").alias("min"),
-        F.median("v").alias("median"), F.max("v").alias("max"))
+    stats = long.groupBy("cluster", "field").agg(
+        F.count(F.lit(1)).alias("n_members"), F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"))
+    clusters = [r["cluster"] for r in seg.select("cluster").distinct().collect()]  # as many as there are segments
+    medians = exact_quantiles(seg, {f"{k} {m}": F.when(F.col("cluster") == k, F.col(m))
+                                    for k in clusters for m in MEASURES}, [0.5])
+    rows = [(k, m, (medians[f"{k} {m}"] or [None])[0]) for k in clusters for m in MEASURES]
+    return stats.join(F.broadcast(spark.createDataFrame(rows, "cluster int, field string, median double")),
+                      ["cluster", "field"]).select("cluster", "field", "n_members", "mean", "min", "median", "max")
 
 
 def player_group_hulls(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,11 +31,12 @@ from tablelens.operators.relational import hash_bucket, positions, ranked_shares
 from tablelens.operators.sampling import contiguous_folds, seeded_split
 from tablelens.operators.trees import (forest_tables, gain_importance, node_table, partial_forest_predictions,
                                        tree_shap)
+from tablelens.operators.trimming import mark_outlying
 from tablelens.plans.spending import _run_dir
 from tablelens.plans.store_days import (KEYS, SEED, TRAIN_SIZE, current_reports, day_bucket, fit_yeo_johnson,
                                         inverse_yeo_johnson, labelled_reports, yeo_johnson)
 from tablelens.session import cut_lineage
-from tablelens.sources.tables import load_table, table_version
+from tablelens.sources.tables import load_table, table_version, write_table
 
 NUMERIC = ["temperature", "rain_mm", "covers"]
 CATEGORICAL = ["weekend", "holiday"]
@@ -65,6 +66,7 @@ BLEND_GRID = {
 }
 BLEND_DRAWS = 30
 PARALLEL_FORESTS = 8
+TRIMMED_SHARE = 0.05
 
 _MEMO: dict = {}
 
@@ -141,6 +143,31 @@ def store_sales_penalized_fit(spark: SparkSession, base_dir: str, alpha: float =
     return spark.createDataFrame(rows, "penalty string, term string, coefficient double")
 
 
+def store_sales_trimmed_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictions of two linear fits, one to all training rows and one without the furthest-out 5%.
+
+    Also writes a table with the test scores of both, to show whether trimming helps.
+    """
+    rows = model_rows(spark, base_dir)
+    marked = mark_outlying(rows.where("split = 'train'").select(*KEYS, *NUMERIC), NUMERIC, TRIMMED_SHARE, KEYS)
+    all_rows = cut_lineage(rows.join(marked.select(*KEYS, "removed"), KEYS, "left")
+                           .withColumn("removed", F.coalesce("removed", F.lit(False))))
+    train = all_rows.where("split = 'train'")
+    out = all_rows.select(*KEYS, "split", LABEL, "removed")
+    scores = None
+    for name, used in (("base", train), ("trimmed", train.where("not removed"))):
+        exp = V.Experiment(used, NUMERIC, CATEGORICAL, LABEL, KEYS)
+        prep, model, prepared = exp.fit(used, fitter("lr"))
+        prepared.unpersist()
+        found = exp.predict(prep, model, all_rows)
+        tested = found.join(all_rows.where("split = 'test'").select(*KEYS), KEYS, "left_semi")
+        score = V.score_frame(tested, LABEL).select(F.lit(name).alias("fit"), "r2", "mae", "rmse")
+        scores = scores.union(score) if scores else score
+        out = out.join(found.select(*KEYS, F.col("prediction").alias(f"prediction_{name}")), KEYS)
+    write_table(scores, f"{_run_dir(spark, base_dir, 'store_sales_trimmed_fit')}/scores")
+    return out
+
+
 def store_sales_tree_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return _test_predictions(spark, base_dir, "dt")
 

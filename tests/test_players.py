@@ -151,3 +151,13 @@ def test_no_more_clusters_than_different_points(spark):
     df = spark.createDataFrame([(0.0, 0.0), (0.0, 0.0), (1.0, 5.0), (9.0, 9.0)], "x double, y double")
     fits = C.fit_kmeans_range(df, ["x", "y"], [2, 3, 4])
     assert sorted(fits) == [2, 3] and fits[3].cost == 0 and fits[3].counts.tolist() == [2, 1, 1]
+
+
+def test_segment_profile_equals_its_segments(spark):
+    base = data_dir("sf0.001")
+    members = P.player_segments(spark, base).toPandas()
+    got = {(r.cluster, r.field): tuple(r)[2:] for r in P.player_segment_profile(spark, base).collect()}
+    assert len(got) == 2 * members.cluster.nunique()
+    for (cluster, field), found in got.items():
+        v = members[members.cluster == cluster][field]
+        assert found == pytest.approx((len(v), v.mean(), v.min(), v.median(), v.max()))
