@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.decontamination import find_contamination
-from tablelens.llm.language_id import UNDETERMINED, fit_languages, identify_language
+from tablelens.llm.language_id import fit_languages, identify_language
 from tablelens.llm.line_dedup import drop_repeated_lines
 from tablelens.llm.packing import pack_documents
 from tablelens.llm.queries import tokenizer_json
@@ -23,10 +23,18 @@ from tablelens.session import work_dir
 from tablelens.sources.tables import load_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: those with a null text or no letter."""
+LANGUAGES = ("de", "en", "es", "fr")
+
+
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep documents whose text is clearly in one of ``LANGUAGES``, whatever their ``lang`` says.
+
+    Documents with a null text or without a letter go. If no document states
+    its language, languages can't be told apart, and all others stay.
+    """
     found = identify_language(docs, fit_languages(docs), F.col("text"))
-    return docs.where(~found["lang"].eqNullSafe(UNDETERMINED))
+    wanted = found["lang"].isin(*LANGUAGES) & ~found["ambiguous"]
+    return docs.where(F.when(found["lang"].isNull(), True).otherwise(wanted))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,7 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", keep_wanted_languages),
     ("line_dedup", drop_boilerplate),
     ("near_dedup", keep_one_of_near_duplicates),
     ("decontamination", drop_contaminated),
