@@ -22,12 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not links.isEmpty():
         # Larger neighbours: both directions of every edge, each node's smallest neighbour or itself.
         both = links.union(links.select("low", "node")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.min("other").alias("m")).select(
-            "node", F.least("node", "m").alias("m"))
-        spread = (both.join(least, "node").where("other > node")
-                  .select(F.col("other").alias("node"), F.col("m").alias("low")).distinct())
+        # Smallest neighbours are saved, so that the joins can split a node with very many edges.
+        least = cut_lineage(both.groupBy("node").agg(F.min("other").alias("m")).select(
+            "node", F.least("node", "m").alias("m")))
+        spread = cut_lineage(both.join(least, "node").where("other > node")
+                             .select(F.col("other").alias("node"), F.col("m").alias("low")).distinct())
         # Smaller neighbours: every edge once, from its larger end.
-        least = spread.groupBy("node").agg(F.min("low").alias("m"))
+        least = cut_lineage(spread.groupBy("node").agg(F.min("low").alias("m")))
         pairs = spread.join(least, "node")
         after = cut_lineage(pairs.select(F.explode(F.array(
             F.struct("node", F.col("m").alias("low")),

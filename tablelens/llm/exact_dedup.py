@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm.text import lower_ascii
+from tablelens.session import cut_lineage
 
 MIN_CHARS = 1024
 MAX_CHARS = 16384
@@ -65,8 +66,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "id", F.sha2("text", 256).alias("text_sha256"),
         F.flatten(F.transform("chunks", lambda c: _identifier(c, words, identifier_bits)))
         .alias("recipe"))
-    groups = recipes.groupBy("recipe").agg(F.max("id").alias("keep_id"),
-                                           F.count(F.lit(1)).alias("group_size"))
+    # Saved, so that the join can split a recipe that very many rows share.
+    groups = cut_lineage(recipes.groupBy("recipe").agg(F.max("id").alias("keep_id"),
+                                                       F.count(F.lit(1)).alias("group_size")))
     return recipes.join(groups, "recipe").select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

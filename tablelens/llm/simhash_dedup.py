@@ -106,12 +106,15 @@ def links(marks: DataFrame) -> DataFrame:
     rows each, however many share a key.
     """
     keys = marks.mapInArrow(_keys, "key long, mark long")
-    shared = keys.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high")
+    # Saved, like the hubs below, so that the joins can split a key or point with very many fingerprints.
+    shared = cut_lineage(keys.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
+                         .where("low < high"))
     near = keys.join(shared, "key").select("mark").distinct()
     flips = F.array(F.lit(0).cast("long"), *[F.lit((1 << b) - (1 << 64 if b == 63 else 0)).cast("long") for b in range(64)])
     points = near.select("mark", F.explode(flips).alias("flip")).select(
         "mark", F.col("mark").bitwiseXOR(F.col("flip")).alias("point"))
-    hubs = points.groupBy("point").agg(F.min("mark").alias("a"), F.max("mark").alias("high")).where("a < high")
+    hubs = cut_lineage(points.groupBy("point").agg(F.min("mark").alias("a"), F.max("mark").alias("high"))
+                       .where("a < high"))
     return points.join(hubs, "point").where("mark > a").select("a", F.col("mark").alias("b")).distinct()
 
 
@@ -138,7 +141,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(links(marks.select("mark")))
     placed = marks.join(groups, marks["mark"] == groups["node"], "left").select(
         "mark", "first", F.coalesce("component", "mark").alias("component"))
-    least = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    least = cut_lineage(placed.groupBy("component").agg(F.min("first").alias("component_id")))
     named = placed.join(least, "component").select("mark", "component_id")
     return rows.join(named, "mark").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("mark")), 16, "0").alias("fingerprint"),

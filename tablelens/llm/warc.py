@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.session import ship_package
+from tablelens.session import cut_lineage, ship_package
 
 EMPTY_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
 READ_BYTES = 1 << 16
@@ -127,7 +127,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("uri"),
                         payload.alias("payload"), F.sha2(payload, 256).alias("same"))
     # A second read of the table is cheaper than moving payloads twice.
-    first = rows.groupBy("same").agg(F.max("id").alias("first"))
+    # The ids are saved, so that the join can split a payload that very many rows share.
+    first = cut_lineage(rows.groupBy("same").agg(F.max("id").alias("first")))
     urn = lambda c: F.concat(F.lit("<urn:record:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     again = ~F.col("id").eqNullSafe(F.col("first")) & (F.octet_length("payload") >= min_revisit_bytes)
     records = rows.join(first, "same").select(

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelens.llm.packing import HarmonicPacker, pack_documents
 from tablelens.llm.queries import tokenizer_json
@@ -105,3 +107,18 @@ def test_pipeline_keeps_clean_documents_and_their_columns(spark, docs, no_docs):
                 assert before - after == {1, 2, 3, 7}
             if table is docs and name == "near_dedup":
                 assert {20, 60} <= after and not {61, 62} & after
+
+
+def test_documents_of_unwanted_languages_go(spark):
+    import corpus_pipeline
+
+    # Two made-up languages with letters of their own; "xx" isn't wanted.
+    rng = random.Random(8)
+    text = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(60))
+    rows = [(i, text("abcdefg" if i % 2 else "opqrstu"), "en" if i % 2 else "xx") for i in range(100)]
+    rows += [(200, text("opqrstu"), "en"), (201, text("abcdefg"), "xx"), (202, None, "en"), (203, "42", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_wanted_languages(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(100) if i % 2} | {201}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_wanted_languages(spark, unlabelled, "").count() == 102
