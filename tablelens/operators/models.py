@@ -40,6 +40,7 @@ MAX_TREE_DEPTH = 30            # MLlib's cap; stands for "unlimited"
 # Caching node ids saves re-walking deep trees on every level but costs a
 # persisted, periodically checkpointed RDD per fit; worth it only for deep trees.
 DEEP_TREE = 10
+HESSIAN_ROWS = 128             # rows of a Hessian that are added up together
 
 
 # ---------------------------------------------------------------- preparation
@@ -387,12 +388,18 @@ def fit_svr(df: DataFrame, features: list[str], label: str, c: float = 1.0,
                 dl = np.where(quad, a / smooth, np.where(lin, 1.0, 0.0)) * np.sign(r)
                 g -= phi.T @ dl
                 h += (phi[quad].T @ phi[quad]) / smooth
-            yield pd.DataFrame({"f": [f], "g": [g.tolist()], "h": [h.ravel().tolist()]})
-
-        rows = data.mapInPandas(part, "f double, g array<double>, h array<double>").collect()
-        f = sum(r.f for r in rows)
-        g = np.sum([np.array(r.g) for r in rows], axis=0)
-        h = np.sum([np.array(r.h) for r in rows], axis=0).reshape(D, D)
+            slices = [np.r_[f, g], *[h[i:i + HESSIAN_ROWS].ravel() for i in range(0, D, HESSIAN_ROWS)]]
+            yield pd.DataFrame({"slice": range(len(slices)), "total": [x.tobytes() for x in slices]})
+
+        def add(pdf):
+            total = sum(np.frombuffer(x) for x in pdf["total"])
+            return pd.DataFrame({"slice": pdf["slice"][:1], "total": [total.tobytes()]})
+
+        # Executors add the partitions up slice by slice, so the driver gets one matrix, not one from each.
+        sums = data.mapInPandas(part, "slice int, total binary").groupBy("slice").applyInPandas(
+            add, "slice int, total binary").collect()
+        first, *rest = [np.frombuffer(r["total"]) for r in sorted(sums, key=lambda r: r["slice"])]
+        f, g, h = first[0], first[1:], np.concatenate(rest).reshape(D, D)
         reg = np.ones(D)
         reg[-1] = 0.0
         return (0.5 * (w[:-1] @ w[:-1]) + c * f, w * reg + c * g,
