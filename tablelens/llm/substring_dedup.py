@@ -1,13 +1,12 @@
 """Removal of passages that an earlier document already holds.
 
-The suffixes of all texts are sorted by their first 50 bytes only, most
-significant digit first, and a suffix leaves the sort as soon as no other
-document shares its digits. The first digit of a 50-byte window is the
-smallest 16-byte hash inside it. Neighbouring windows mostly have the same
-one, so a single row stands for about 18 windows. The second digit is the
-whole stretch of such a row. Only stretches that share the first digit but
-not the second are sorted by single windows. What ends in one group is
-exactly a repeated window.
+Windows of 50 bytes are grouped by hashes, from coarse to fine, and a group
+is dropped as soon as no other document shares it. The first key of a window
+is the smallest 16-byte hash inside it. Neighbouring windows mostly have the
+same one, so a single row stands for about 18 windows. The second key is the
+whole stretch of such a row. Only stretches that share the first key but not
+the second are compared by single windows. What ends in one group is exactly
+a repeated window.
 """
 
 from __future__ import annotations
