@@ -87,6 +87,32 @@ def wine_pca_loadings(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, component int, loading double")
 
 
+def loading_labels(loadings: dict[str, float]) -> list[str]:
+    """Labels such as ``alcohol (0.52)``, largest absolute loading first; those under 1e-9 apart go by name."""
+    ordered = sorted(loadings, key=lambda f: -abs(loadings[f]))
+    runs = [[ordered[0]]]
+    for before, name in zip(ordered, ordered[1:]):
+        if abs(loadings[before]) - abs(loadings[name]) < 1e-9:
+            runs[-1].append(name)
+        else:
+            runs.append([name])
+    return [f"{name} ({loadings[name]:.2f})" for run in runs for name in sorted(run)]
+
+
+def wine_component_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each kept component stands for, and how its scores go with tasting quality."""
+    z, model, k = pca_model(spark, base_dir)
+    names = [f"s{c}" for c in range(k)]
+    scores = z.select("quality", *model.score_columns(k, names))
+    varied = F.min("quality") < F.max("quality")
+    corr = scores.agg(*[F.when(varied, F.corr(n, F.col("quality").cast("double"))).alias(n) for n in names]).first()
+    rows = [(c + 1, float(model.ratios[c]),
+             loading_labels({f: float(model.components[j, c]) for j, f in enumerate(MEASUREMENTS)}), corr[n])
+            for c, n in enumerate(names)]
+    return spark.createDataFrame(rows, "component int, explained_variance_ratio double, "
+                                       "labels array<string>, quality_corr double")
+
+
 def wine_pca_rank_mle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minka's evidence rank from the (sample) covariance eigenvalues."""
     _, model, _ = pca_model(spark, base_dir)

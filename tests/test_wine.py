@@ -94,3 +94,21 @@ def test_biplot_rows(spark, base):
     assert all(r.label_x == pytest.approx(1.15 * r.x) for r in arrows)
     pts = out.where("kind = 'point'").toPandas()
     assert pts.x.max() - pts.x.min() == pytest.approx(1.0)
+
+
+def test_loading_labels():
+    loadings = {"b": 0.5, "a": -0.5 - 1e-12, "c": -0.001, "d": 0.7}
+    assert W.loading_labels(loadings) == ["d (0.70)", "a (-0.50)", "b (0.50)", "c (-0.00)"]
+
+
+def test_component_report_agrees_with_scores(spark):
+    base = data_dir("sf0.001")
+    scores = W.wine_pca_scores(spark, base).toPandas()
+    ratios = {r.component: r.explained_variance_ratio for r in W.wine_pca_variance(spark, base).collect()}
+    out = W.wine_component_report(spark, base).collect()
+    assert [r.component for r in out] == sorted(scores.component.unique())
+    for r in out:
+        own = scores[scores.component == r.component]
+        assert r.quality_corr == pytest.approx(np.corrcoef(own.score, own.quality)[0, 1], abs=1e-9)
+        assert r.explained_variance_ratio == pytest.approx(ratios[r.component])
+        assert len(r.labels) == len(W.MEASUREMENTS)
