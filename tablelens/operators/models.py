@@ -6,10 +6,8 @@
   exactly from one aggregate of sufficient statistics (X^T X, X^T y);
   only the p x p system reaches the driver.
 * Trees, forests and boosted trees use MLlib.
-* ``knn`` finds exact neighbours block by block: training rows are cut
-  into blocks, each (query block, training block) pair is scored in one
-  task with NumPy, and only the k best candidates per query row leave a
-  task -- no pair of rows is ever emitted.
+* ``knn`` averages the labels of the exact nearest training rows, which
+  ``neighbours`` finds through boxes of space.
 * ``svr`` approximates an RBF support-vector regression with random
   Fourier features and fits the epsilon-insensitive loss by damped
   Newton steps whose gradient and Hessian are summed over partitions.
@@ -34,6 +32,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import nan_to_null
 from tablelens.operators.decompose import moment_matrix
 from tablelens.operators.encode import Encoder, fit_encoder
+from tablelens.operators.neighbours import BOX_ROWS, nearest_rows
 from tablelens.session import cut_lineage, ship_package
 
 MAX_TREE_DEPTH = 30            # MLlib's cap; stands for "unlimited"
@@ -238,63 +237,18 @@ class KnnModel(Fitted):
     label: str
     tie_keys: list[str]
     k: int = 5
-    block_rows: int = 20_000
+    block_rows: int = BOX_ROWS
     name: str = "knn"
 
     def predict(self, df: DataFrame) -> DataFrame:
-        spark = df.sparkSession
-        ship_package(spark)
-        feats, k, label, ties = self.features, self.k, self.label, self.tie_keys
         # Saved, since a second evaluation may number the rows in another order.
         q = cut_lineage(df.withColumn("_qid", F.monotonically_increasing_id()))
-        n_train = self.train.count()
-        n_query = q.count()
-        tb = max(1, math.ceil(n_train / self.block_rows))
-        qb = max(1, math.ceil(n_query / self.block_rows))
-        train = self.train.select(*feats, F.col(label).alias("_y"), *ties).withColumn(
-            "_tb", F.pmod(F.xxhash64(*[F.col(t) for t in ties]), F.lit(tb)))
-        query = q.select("_qid", *feats).withColumn(
-            "_qb", F.pmod(F.xxhash64("_qid"), F.lit(qb)))
-        # Each training block meets each query block in exactly one group.
-        train_rep = train.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-        query_rep = query.withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1))))
-        tie_types = {f.name: f.dataType.simpleString() for f in self.train.schema.fields}
-
-        def best_k(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-            if left.empty or right.empty:
-                return pd.DataFrame({"_qid": pd.Series([], dtype="int64"),
-                                     "_d": pd.Series([], dtype=float),
-                                     "_y": pd.Series([], dtype=float),
-                                     **{t: pd.Series([], dtype=object) for t in ties}})
-            xq = left[feats].to_numpy(float)
-            xt = right[feats].to_numpy(float)
-            rt = right.sort_values(ties, kind="mergesort").reset_index(drop=True)
-            xt = rt[feats].to_numpy(float)
-            rows = []
-            for lo in range(0, len(xq), 512):
-                d = ((xq[lo:lo + 512, None, :] - xt[None, :, :]) ** 2).sum(-1)
-                kk = min(k, d.shape[1])
-                idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
-                for r in range(idx.shape[0]):
-                    for j in idx[r]:
-                        rows.append((left["_qid"].iat[lo + r], d[r, j], j))
-            out = pd.DataFrame(rows, columns=["_qid", "_d", "_j"])
-            picked = rt.iloc[out["_j"].to_numpy()].reset_index(drop=True)
-            res = pd.DataFrame({"_qid": out["_qid"].astype("int64"), "_d": out["_d"],
-                                "_y": picked["_y"].astype(float)})
-            for t in ties:
-                res[t] = picked[t].astype(object)
-            return res
-
-        tie_schema = ", ".join(f"{t} {tie_types[t]}" for t in ties)
-        cand = query_rep.groupBy("_qb", "_tb").cogroup(train_rep.groupBy("_qb", "_tb")) \
-            .applyInPandas(best_k, f"_qid long, _d double, _y double, {tie_schema}")
-        key = F.struct(F.col("_d"), *[F.col(t) for t in ties], F.col("_y"))
-        top = cand.groupBy("_qid").agg(F.array_sort(F.collect_list(key)).alias("_c"))
-        pred = top.select("_qid", F.aggregate(F.slice("_c", 1, k), F.lit(0.0),
-                                              lambda acc, s: acc + s["_y"]).alias("_sum"),
-                          F.least(F.size("_c"), F.lit(k)).alias("_n"))
-        pred = pred.select("_qid", (F.col("_sum") / F.col("_n")).alias("prediction"))
+        rows = self.train.select(*self.features, *self.tie_keys, F.col(self.label).cast("double").alias("_y"))
+        near = nearest_rows(q, "_qid", rows, self.features, [*self.tie_keys, "_y"], self.k, self.block_rows)
+        # Added up in order of rank, so that repeated runs agree to the last digit.
+        labels = F.array_sort(F.collect_list(F.struct("rank", "_y")))
+        pred = near.groupBy("_qid").agg((F.aggregate(labels, F.lit(0.0), lambda acc, s: acc + s["_y"])
+                                         / F.count(F.lit(1))).alias("prediction"))
         return q.join(pred, "_qid", "left").drop("_qid")
 
 
