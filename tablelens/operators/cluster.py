@@ -9,12 +9,11 @@ approximate Ward hierarchy.
   points to partial hulls per group (``mapInPandas``), and only those
   vertices are shuffled to build the final hull per group, so a group
   holding most rows never lands whole in one task.
-* ``silhouette`` summarises every cluster as a bounded grid of weighted
-  cell centroids and evaluates a uniform probe sample against that
-  summary, instead of emitting all pairs of points.
-* ``ward_hierarchy`` reduces all rows to at most ``leaves`` weighted
-  k-means leaves, merges those by Ward's criterion on the driver, and
-  labels rows through a broadcast leaf-to-group map.
+* ``silhouette`` summarises every cluster by a bounded number of weighted
+  cells and scores these, instead of emitting all pairs of points.
+* ``ward_hierarchy`` summarises all rows the same way, merges the cells by
+  Ward's criterion on the driver, and labels rows through a broadcast
+  leaf-to-group map.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.cells import summarise
 from tablelens.operators.relational import join_lookup
 from tablelens.session import ship_package
 
@@ -249,81 +249,41 @@ def group_hulls(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
 
 # ---------------------------------------------------------------- silhouette
 
-def silhouette(df: DataFrame, cols: list[str], cluster: str, bins: int = 256,
-               probes: int = 20_000, seed: int = 52) -> DataFrame:
+def silhouette(df: DataFrame, cols: list[str], cluster: str, cells: int = 1024) -> DataFrame:
     """Mean Euclidean silhouette per cluster and overall (cluster NULL).
 
-    Each cluster is summarised as weighted centroids of a bins x bins grid
-    over the data range (size bounded by bins^2 * k, independent of n).
-    A cluster's mean comes from all its points, or from a uniform sample of
-    about ``probes`` of them if it has more; the overall mean weighs clusters
-    by their size. So no cluster is left out, however small. A point alone
-    in its cluster scores 0.
+    Each cluster is summarised by at most ``cells`` cells, and the score of
+    each cell's centre counts for all its points. So every point counts, and
+    the result is exact for clusters with no more different points than
+    cells. A point alone in its cluster scores 0.
     """
-    if len(cols) != 2:
-        raise ValueError("grid silhouette expects two coordinates")
-    xcol, ycol = cols
-    ship_package(df.sparkSession)
-    base = df.select(F.col(cluster).alias("c"), F.col(xcol).alias("x"),
-                     F.col(ycol).alias("y"))
-    ext = base.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1))).first()
-    x0, x1, y0, y1, n = ext
-    wx = (x1 - x0) / bins or 1.0
-    wy = (y1 - y0) / bins or 1.0
-    cell = base.select(
-        "c", "x", "y",
-        F.least(F.floor((F.col("x") - x0) / wx), F.lit(bins - 1)).alias("bx"),
-        F.least(F.floor((F.col("y") - y0) / wy), F.lit(bins - 1)).alias("by"))
-    summary = cell.groupBy("c", "bx", "by").agg(
-        F.count(F.lit(1)).alias("w"), F.avg("x").alias("mx"), F.avg("y").alias("my"))
-    # Bounded by bins^2 cells per cluster, whatever the row count.
-    cells = summary.toPandas()
-    sizes = base.groupBy("c").count().toPandas().set_index("c")["count"].to_dict()
-    clusters = sorted(sizes)
-    grids = {c: cells[cells["c"] == c][["mx", "my", "w", "bx", "by"]].to_numpy()
-             for c in clusters}
-    chunk = 256
-    share = F.lit(1.0)
-    for c, size in sizes.items():
-        share = F.when(F.col("c") == c, min(1.0, probes / size)).otherwise(share)
-    sample = cell.where(F.rand(seed) < share)
+    spark = df.sparkSession
+    found = summarise(df, cols, cells, cluster)
+    means, devs = ([f"{s}{j}" for j in range(len(cols))] for s in "md")
+    clusters, own = np.unique(found["g"].to_numpy(), return_inverse=True)
+    n, mean = found["n"].to_numpy(), found[means].to_numpy()
+    # Points beside the line between two centres make distances longer.
+    beside = found[devs].sum(axis=1).to_numpy() / n * (len(cols) - 1) / len(cols)
+    size = np.bincount(own, n, len(clusters))
 
     def score(batches):
-        for pdf in batches:
-            px, py = pdf["x"].to_numpy(), pdf["y"].to_numpy()
-            own_c = pdf["c"].to_numpy()
-            means = {c: np.empty(len(pdf)) for c in clusters}
-            for lo in range(0, len(pdf), chunk):
-                hi = lo + chunk
-                for c in clusters:
-                    g = grids[c]
-                    d = np.sqrt((px[lo:hi, None] - g[None, :, 0]) ** 2
-                                + (py[lo:hi, None] - g[None, :, 1]) ** 2)
-                    means[c][lo:hi] = d @ g[:, 2]
-            a = np.zeros(len(pdf))
-            b = np.full(len(pdf), np.inf)
-            for c in clusters:
-                total = means[c]
-                mine = own_c == c
-                if sizes[c] > 1:
-                    a = np.where(mine, total / (sizes[c] - 1), a)
-                b = np.where(~mine, np.minimum(b, total / sizes[c]), b)
-            single = np.array([sizes[c] <= 1 for c in own_c])
-            denom = np.maximum(a, b)
-            s = np.where(single | ~np.isfinite(b) | (denom == 0), 0.0,
-                         (b - a) / np.where(denom == 0, 1, denom))
-            yield pd.DataFrame({"c": own_c.astype("int32"), "s": s})
-
-    scored = sample.select("c", "x", "y").mapInPandas(score, "c int, s double")
-    per = scored.groupBy("c").agg(F.avg("s").alias("silhouette"))
-    counts = base.groupBy("c").agg(F.count(F.lit(1)).alias("n_members"))
-    rows = per.join(counts, "c").select(F.col("c").cast("int").alias(cluster), "n_members",
-                                        "silhouette")
-    overall = rows.agg((F.sum(F.col("silhouette") * F.col("n_members")) / F.sum("n_members"))
-                       .alias("silhouette")).select(
-        F.lit(None).cast("int").alias(cluster), F.lit(n).cast("long").alias("n_members"),
-        "silhouette")
-    return rows.unionByName(overall)
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                i = batch["cell"].to_numpy()[start:start + 256]
+                row = np.arange(len(i))
+                d = np.sqrt(((mean[i, None, :] - mean) ** 2).sum(2) + beside[i, None] + beside)
+                total = np.stack([d[:, own == c] @ n[own == c] for c in range(len(clusters))], 1)
+                a = (total[row, own[i]] - d[row, i]) / np.maximum(size[own[i]] - 1, 1)
+                other = total / size
+                other[row, own[i]] = np.inf
+                b = other.min(1)
+                scored = (size[own[i]] > 1) & np.isfinite(b) & (np.maximum(a, b) > 0)
+                s = np.divide(b - a, np.maximum(a, b), out=np.zeros(len(i)), where=scored)
+                yield pd.DataFrame({"c": clusters[own[i]], "n": n[i], "s": s})
+
+    scored = spark.range(len(found)).toDF("cell").mapInPandas(score, "c int, n double, s double")
+    return scored.rollup(F.col("c").alias(cluster)).agg(
+        F.sum("n").cast("long").alias("n_members"), (F.sum(F.col("n") * F.col("s")) / F.sum("n")).alias("silhouette"))
 
 
 # ---------------------------------------------------------------- Ward hierarchy
@@ -376,21 +336,14 @@ def cut_tree(n_leaves: int, merges: list[tuple[int, int, float, int]], k: int) -
     return np.array([labels[r] for r in roots])
 
 
-def ward_hierarchy(df: DataFrame, cols: list[str], k: int = 4, leaves: int = 256,
-                   seed: int = 52) -> tuple[DataFrame, list]:
-    """Label rows with a Ward cut into k groups via at most ``leaves`` k-means leaves.
+def ward_hierarchy(df: DataFrame, cols: list[str], k: int = 4, leaves: int = 256) -> tuple[DataFrame, list]:
+    """Label rows with a Ward cut into k groups, and list the merges.
 
-    Exact when the data have at most ``leaves`` distinct points; otherwise
-    rows are first summarised by k-means leaves (an approximation).
+    The hierarchy is built over at most ``leaves`` cells that summarise all
+    rows. It is exact if there are no more different points than that.
     """
-    distinct = df.select(*cols).distinct()
-    n_distinct = distinct.limit(leaves + 1).count()
-    if n_distinct <= leaves:
-        pts = distinct.toPandas().to_numpy(dtype=float)   # at most ``leaves`` rows
-        leaf_centres = pts
-    else:
-        km = fit_kmeans(df, cols, k=leaves, seed=seed, n_init=1)
-        leaf_centres = km.centres
+    found = summarise(df, cols, leaves)
+    leaf_centres = found[[f"m{j}" for j in range(len(cols))]].to_numpy()
     leafed = df.withColumn("leaf", nearest_centre(cols, leaf_centres).cast("int"))
     weights = np.zeros(len(leaf_centres))
     for r in leafed.groupBy("leaf").count().collect():

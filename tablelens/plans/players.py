@@ -146,14 +146,12 @@ def player_cluster_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def player_ward_hierarchy(spark: SparkSession, base_dir: str, k: int = K,
                           leaves: int = 256) -> DataFrame:
-    """Ward groups of z-scored players; exact up to ``leaves`` distinct points,
-    otherwise on k-means leaves that summarise all rows."""
+    """Ward groups of z-scored players, over at most ``leaves`` cells that summarise all rows."""
     players = complete_players(spark, base_dir)
     scaler = fit_scaler(players, MEASURES, "zscore")
     scaled = players.select("player_id", *MEASURES,
                             *[scaler.column(m).alias(f"s_{m}") for m in MEASURES])
-    labelled, _ = C.ward_hierarchy(scaled, ["s_time_spent", "s_game_level"], k=k,
-                                   leaves=leaves, seed=SEED)
+    labelled, _ = C.ward_hierarchy(scaled, ["s_time_spent", "s_game_level"], k=k, leaves=leaves)
     return labelled.select("player_id", "leaf", "cluster", *MEASURES)
 
 
