@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.columns import clean_label, div_or_zero, pct_half_even
 from tablelens.operators.decompose import FactorModel, fit_svd
+from tablelens.operators.encode import fit_level_slots
 from tablelens.operators.relational import join_lookup, ranked_shares
 from tablelens.session import cut_lineage, work_dir
 from tablelens.sources.tables import load_table, read_declared
@@ -375,6 +376,18 @@ def card_spend_loadings_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
         "txn_id", "district", "industry", "amount", "loadings")
 
 
+def card_spend_level_slots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchant, district, industry and card kind of every valid record as one sparse 0/1 vector.
+
+    ``slots`` lists the positions that are 1; the level that each position stands for is written as a table.
+    """
+    fields = ["merchant_id", "district", "industry", "card_kind"]
+    valid = cut_lineage(valid_spend(load_classified(spark, base_dir), ["txn_id", "amount", *fields]))
+    fitted = fit_level_slots(valid, fields)
+    fitted.levels.write.mode("overwrite").parquet(f"{_run_dir(spark, base_dir, 'card_spend_level_slots')}/levels")
+    return fitted.encode(valid).select("txn_id", "amount", "slots")
+
+
 def industry_top_loadings(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
     """Per chosen factor, the ``n`` industries with the largest absolute loadings."""
     sf = spend_factors(spark, base_dir)
