@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -60,6 +61,34 @@ def test_a_tree_tells_cells_apart_and_respects_leaf_size():
     assert held[5] == pytest.approx(29 / 5)
 
 
+def traced_peak(job) -> float:
+    """Most memory that ``job`` holds at once, in MB."""
+    tracemalloc.start()
+    try:
+        job()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_growing_works_on_cells_with_rows_only():
+    shape = (100, 100, 100)
+    bins = np.indices(shape).reshape(3, -1).T
+    n = np.zeros(len(bins), np.int64)
+    n[::50_000] = 1
+    total = n * np.arange(len(bins), dtype=float)
+    rng = np.random.default_rng(3)
+    assert traced_peak(lambda: grow(bins, n, total, [30], 1, 3, shape, rng)) < 40
+
+
+def test_coalitions_of_many_leaves_need_one_table():
+    # Made-up leaves: single cells of a grid with room for three measurements and two flags.
+    shape = (32, 32, 32, 2, 2)
+    at = np.random.default_rng(4).integers(0, shape, (4000, 5))
+    leaves = [(np.ones(4000), at, at, np.full((4000, 5), 0.5))]
+    assert traced_peak(lambda: coalition_values(leaves, shape)) < 200
+
+
 def test_resampling_keeps_mean_and_variance():
     cells = Cells(["x"], [np.array([0.0])], np.array([50, 1]), np.array([3.0, 7.0]), np.array([2.0, 0.0]), 0.0)
     rng = np.random.default_rng(2)
