@@ -4,8 +4,8 @@ A search over boosted trees needs hundreds of fits of the same rows. Trees
 split on histogram bins, so rows whose features fall in the same bins are
 alike to them: Spark adds such rows up into cells once, and each setting is
 then fitted in a task of its own over the cells. The cells are bounded by
-the bins, not by the rows. For a single fit of many features use
-``models.fit_boosted``.
+the bins, not by the rows. A single fit works the same way. For many features
+use ``models.fit_boosted``.
 """
 
 from __future__ import annotations
@@ -18,10 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.forest import UNLIMITED, CellForest, gather_cells, grow
 from tablelens.operators.relational import join_lookup
 from tablelens.session import cut_lineage, ship_package
 
 BINS = 32
+#: Bins of a single fit, which only holds cells with rows while it grows a tree.
+FINE_BINS = 64
 #: Five features in 32 bins, two of them flags, give at most 131,072 cells.
 MAX_CELLS = 500_000
 #: Levels of a tree without a depth limit; it has up to 63 splits then.
@@ -123,3 +126,28 @@ def boosted_predictions(rows: DataFrame, features: list[str], label: str, held_o
     by_cell = (tasks.mapInPandas(fit, "_bins array<int>, setting int, prediction double").groupBy("_bins")
                .agg(F.map_from_entries(F.collect_list(F.struct("setting", "prediction"))).alias("boosted")))
     return join_lookup(binned.where(held_out), cut_lineage(by_cell), "_bins").drop("_bins")
+
+
+def fit_boosted_cells(df: DataFrame, features: list[str], label: str, n_iter: int = 100, learning_rate: float = 0.1,
+                      max_depth: int = 5, min_leaf: int = 1, subsample: float = 1.0, seed: int = 52) -> CellForest:
+    """Boosted trees from one pass over the rows, however many trees: a table with a prediction per cell."""
+    spark = df.sparkSession
+    cells = gather_cells(df, features, label, FINE_BINS)
+    depth = UNLIMITED if max_depth is None or max_depth < 0 else max_depth
+    shared = spark.sparkContext.broadcast(cells)
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = shared.value
+        bins = np.indices(own.shape).reshape(len(own.shape), -1).T
+        for batch in batches:
+            for _ in batch["id"]:
+                rng, found = np.random.default_rng(seed), np.zeros(len(bins))
+                for _ in range(n_iter):
+                    seen = rng.binomial(own.n, subsample) if subsample < 1 else own.n
+                    tree, = grow(bins, seen, seen * (own.mean - found), [depth], min_leaf, len(features), own.shape, rng)
+                    found += learning_rate * tree
+                yield pd.DataFrame({"grid": [found.tobytes()]})
+
+    grid = np.frombuffer(spark.range(0, 1, 1, 1).mapInPandas(run, "grid binary").first()["grid"]) + cells.centre
+    shared.unpersist()
+    return CellForest(cells.features, cells.cuts, grid.reshape(cells.shape), "gbt")

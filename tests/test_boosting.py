@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.operators.boosting import boosted_predictions, grow_tree
+from tablelens.operators.boosting import boosted_predictions, fit_boosted_cells, grow_tree
 
 SETTING = {"n_iter": 60, "learning_rate": 0.1, "max_depth": 3, "min_leaf": 5, "subsample": 1.0}
 
@@ -32,6 +32,24 @@ def test_settings_predict_held_out_rows(spark):
     assert both.where("abs(a - b) > 1e-9").isEmpty()
 
 
+def test_one_fit_costs_few_jobs_however_many_trees(spark):
+    from tablelens.operators.models import fit_model
+
+    # Made-up rows with a known curve and a flag.
+    rows = spark.range(4000).select("id", (F.rand(1) * 6).alias("x"), (F.rand(2) < 0.3).cast("int").alias("flag"))
+    rows = rows.withColumn("y", F.sin("x") * 10 + F.col("flag") * 5).cache()
+    spark.sparkContext.setJobGroup("boosted", "one fit")
+    try:
+        model = fit_model("gbt", rows, ["x", "flag"], "y", n_iter=60)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosted")) < 20
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    error = F.sqrt(F.avg((F.col("y") - F.col("prediction")) ** 2))
+    assert model.predict(rows).agg(error).first()[0] < 0.5
+    part = fit_boosted_cells(rows, ["x", "flag"], "y", n_iter=60, subsample=0.8, min_leaf=5)
+    assert part.predict(rows).agg(error).first()[0] < 0.5
+
+
 def test_permuting_a_column_costs_twice_its_share_of_the_variance(spark):
     from tablelens.operators.models import fit_linear
     from tablelens.plans.store_sales import permuted_r2_drop
