@@ -36,11 +36,6 @@ from tablelens.session import ship_package
 
 def nearest_centre(cols: list[str], centres: np.ndarray) -> Column:
     """Index of the nearest centre (squared Euclidean), lowest index on ties."""
-    return nearest(cols, centres)["i"]
-
-
-def nearest(cols: list[str], centres: np.ndarray) -> Column:
-    """Squared distance ``d`` to the nearest centre, and its index ``i``."""
     best = None
     for i, c in enumerate(centres):
         d = None
@@ -49,7 +44,7 @@ def nearest(cols: list[str], centres: np.ndarray) -> Column:
             d = t if d is None else d + t
         cand = F.struct(d.alias("d"), F.lit(i).alias("i"))
         best = cand if best is None else F.least(best, cand)
-    return best
+    return best["i"]
 
 
 @dataclass
@@ -137,6 +132,30 @@ def start_centres(points: np.ndarray, k: int, rng: np.random.Generator, steps: i
     return float(((points[:, None, :] - centres) ** 2).sum(2).min(1).sum()), centres
 
 
+def member_means(df: DataFrame, cols: list[str], centres: dict[int, np.ndarray]) -> DataFrame:
+    """Size, squared distances and means ``m_...`` of the rows nearest to each centre ``i``, for every k in ``centres``.
+
+    Each partition adds its rows up for all k at once; only these sums are shuffled.
+    """
+    ship_package(df.sparkSession)
+    sums = ["size", "cost", *[f"m_{c}" for c in cols]]
+
+    def add(batches):
+        totals = {k: np.zeros((k, len(sums))) for k in centres}
+        for batch in batches:
+            x = batch.to_numpy(float)
+            for k, c in centres.items():
+                gaps = sum((x[:, j, None] - c[:, j]) ** 2 for j in range(len(cols)))
+                own = gaps.argmin(1)
+                for s, values in enumerate([None, gaps.min(1), *x.T]):
+                    totals[k][:, s] += np.bincount(own, values, k)
+        yield pd.concat([pd.DataFrame(total, columns=sums).assign(k=k, i=range(k)) for k, total in totals.items()])
+
+    parts = df.select(*cols).mapInPandas(add, ", ".join(f"`{s}` double" for s in sums) + ", k int, i int")
+    return parts.groupBy("k", "i").agg(F.sum("size").cast("long").alias("size"), F.sum("cost").alias("cost"), *[
+        (F.sum(s) / F.sum("size")).alias(s) for s in sums[2:]]).where("size > 0")
+
+
 def fit_kmeans_range(df: DataFrame, cols: list[str], ks: list[int], seed: int = 52, starts: int = 32,
                      sample_rows: int = 20_000, max_iter: int = 300) -> dict[int, KMeansResult]:
     """K-means for every number of clusters in ``ks``, in the same passes over all rows.
@@ -169,10 +188,7 @@ def fit_kmeans_range(df: DataFrame, cols: list[str], ks: list[int], seed: int =
     centres = {r["k"]: np.array(r["b"]["centres"]).reshape(r["k"], len(cols)) for r in best}
     results, moving = {}, set(ks)
     for step in range(1, max_iter + 1):
-        own = [F.struct(F.lit(k).alias("k"), nearest(cols, centres[k]).alias("n")) for k in sorted(moving)]
-        rows = (data.select(*cols, F.explode(F.array(*own)).alias("o")).groupBy("o.k", "o.n.i")
-                .agg(F.count(F.lit(1)).alias("size"), F.sum("o.n.d").alias("cost"),
-                     *[F.avg(c).alias(f"m_{c}") for c in cols]).collect())
+        rows = member_means(data, cols, {k: centres[k] for k in moving}).collect()
         for k in sorted(moving):
             new, counts = centres[k].copy(), np.zeros(k, np.int64)
             for r in (r for r in rows if r["k"] == k):

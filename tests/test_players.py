@@ -161,3 +161,18 @@ def test_segment_profile_equals_its_segments(spark):
     for (cluster, field), found in got.items():
         v = members[members.cluster == cluster][field]
         assert found == pytest.approx((len(v), v.mean(), v.min(), v.median(), v.max()))
+
+
+def test_members_of_several_groupings_are_added_up_at_once(spark):
+    points = np.random.default_rng(3).normal(size=(500, 2))
+    df = spark.createDataFrame(points.tolist(), "x double, y double").repartition(5)
+    centres = {k: points[:k] for k in (2, 5)}
+    got = {(r.k, r.i): r for r in C.member_means(df, ["x", "y"], centres).collect()}
+    assert len(got) == 7
+    for k, c in centres.items():
+        gaps = ((points[:, None] - c) ** 2).sum(2)
+        for i in range(k):
+            own = gaps.argmin(1) == i
+            r = got[k, i]
+            assert r["size"] == own.sum() and r.cost == pytest.approx(gaps[own, i].sum())
+            assert [r.m_x, r.m_y] == pytest.approx(points[own].mean(0).tolist())
