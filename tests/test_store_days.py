@@ -110,3 +110,13 @@ def test_declared_flag_levels_exist_without_rows(spark):
     df = spark.createDataFrame([("N", None), ("N", "N")], "weekend string, holiday string")
     encoded = df.select(*fit_encoder(df, list(FLAG_LEVELS), FLAG_LEVELS).all_columns())
     assert encoded.columns == ["weekend_y", "holiday_y"] and set(encoded.collect()) == {(0, 0)}
+
+
+def test_variance_under_each_power_is_added_up_over_partitions(spark):
+    x = np.random.default_rng(4).normal(2, 3, 400)
+    df = spark.createDataFrame([(float(v),) for v in x], "v double").repartition(7)
+    lams = [-1.0, 0.0, 0.5, 2.0, 3.0]
+    n, s, found = SD._moments(df, "v", lams)
+    shown = df.select(*[SD.yeo_johnson(F.col("v"), lam).alias(f"y{i}") for i, lam in enumerate(lams)]).toPandas()
+    assert n == 400 and s == pytest.approx((np.sign(x) * np.log1p(np.abs(x))).sum())
+    assert found == pytest.approx(shown.var(ddof=0).to_numpy())
