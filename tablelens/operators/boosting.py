@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -128,12 +129,27 @@ def boosted_predictions(rows: DataFrame, features: list[str], label: str, held_o
     return join_lookup(binned.where(held_out), cut_lineage(by_cell), "_bins").drop("_bins")
 
 
-def fit_boosted_cells(df: DataFrame, features: list[str], label: str, n_iter: int = 100, learning_rate: float = 0.1,
-                      max_depth: int = 5, min_leaf: int = 1, subsample: float = 1.0, seed: int = 52) -> CellForest:
-    """Boosted trees from one pass over the rows, however many trees: a table with a prediction per cell."""
+@dataclass
+class BoostingHistory:
+    """What boosting did: the training RMSE after each tree, and (feature, mean gain, splits) of each used feature.
+
+    A gain is the squared error that a split saves over all rows.
+    """
+    losses: list[float]
+    gains: list[tuple[str, float, int]]
+
+
+def boost_cells(df: DataFrame, features: list[str], label: str, n_iter: int = 100, learning_rate: float = 0.1,
+                max_depth: int = 5, min_leaf: int = 1, subsample: float = 1.0, seed: int = 52,
+                first_rate: float | None = None) -> tuple[CellForest, BoostingHistory]:
+    """Boosted trees from one pass over the rows, however many trees: a table with a prediction per cell.
+
+    The first tree counts by ``first_rate``, if given, instead of ``learning_rate``.
+    """
     spark = df.sparkSession
     cells = gather_cells(df, features, label, FINE_BINS)
     depth = UNLIMITED if max_depth is None or max_depth < 0 else max_depth
+    rates = [learning_rate if first_rate is None else first_rate] + [learning_rate] * (n_iter - 1)
     shared = spark.sparkContext.broadcast(cells)
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,12 +158,26 @@ def fit_boosted_cells(df: DataFrame, features: list[str], label: str, n_iter: in
         for batch in batches:
             for _ in batch["id"]:
                 rng, found = np.random.default_rng(seed), np.zeros(len(bins))
-                for _ in range(n_iter):
+                losses, gains = [], [(np.zeros(0, np.int64), np.zeros(0))]
+                for rate in rates:
                     seen = rng.binomial(own.n, subsample) if subsample < 1 else own.n
-                    tree, = grow(bins, seen, seen * (own.mean - found), [depth], min_leaf, len(features), own.shape, rng)
-                    found += learning_rate * tree
-                yield pd.DataFrame({"grid": [found.tobytes()]})
-
-    grid = np.frombuffer(spark.range(0, 1, 1, 1).mapInPandas(run, "grid binary").first()["grid"]) + cells.centre
+                    tree, = grow(bins, seen, seen * (own.mean - found), [depth], min_leaf, len(features), own.shape, rng,
+                                 gains=gains)
+                    found += rate * tree
+                    losses.append(float(np.sqrt(own.n @ (own.spread ** 2 + (own.mean - found) ** 2) / own.n.sum())))
+                feature, gain = (np.concatenate(x) for x in zip(*gains))
+                yield pd.DataFrame({"grid": [found.tobytes()], "losses": [losses],
+                                    "splits": [np.bincount(feature, minlength=len(features))],
+                                    "gains": [np.bincount(feature, gain, len(features))]})
+
+    row = spark.range(0, 1, 1, 1).mapInPandas(
+        run, "grid binary, losses array<double>, splits array<long>, gains array<double>").first()
     shared.unpersist()
-    return CellForest(cells.features, cells.cuts, grid.reshape(cells.shape), "gbt")
+    grid = np.frombuffer(row["grid"]) + cells.centre
+    used = [(f, gain / n, n) for f, gain, n in zip(features, row["gains"], row["splits"]) if n]
+    return CellForest(cells.features, cells.cuts, grid.reshape(cells.shape), "gbt"), BoostingHistory(row["losses"], used)
+
+
+def fit_boosted_cells(df: DataFrame, features: list[str], label: str, **params) -> CellForest:
+    """The model that ``boost_cells`` fits."""
+    return boost_cells(df, features, label, **params)[0]

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.operators.boosting import boosted_predictions, fit_boosted_cells, grow_tree
+from tablelens.operators.boosting import boost_cells, boosted_predictions, fit_boosted_cells, grow_tree
 
 SETTING = {"n_iter": 60, "learning_rate": 0.1, "max_depth": 3, "min_leaf": 5, "subsample": 1.0}
 
@@ -65,3 +65,18 @@ def test_equal_values_are_left_as_they_are_by_the_power_transform(spark):
     from tablelens.plans.store_days import fit_yeo_johnson
 
     assert fit_yeo_johnson(spark.createDataFrame([(5.0,)] * 4, "v double"), "v") == 1.0
+
+
+def test_boosting_tells_its_losses_and_gains(spark):
+    # Made-up rows: y depends on x and the flag, and not on the third column, which has one value.
+    rows = spark.range(4000).select((F.rand(1) * 6).alias("x"), (F.rand(2) < 0.3).cast("int").alias("flag"), F.lit(1).alias("same"))
+    rows = rows.withColumn("y", F.sin("x") * 10 + F.col("flag") * 5).cache()
+    model, history = boost_cells(rows, ["x", "flag", "same"], "y", n_iter=40, max_depth=3, first_rate=1.0)
+    error = model.predict(rows).agg(F.sqrt(F.avg((F.col("y") - F.col("prediction")) ** 2))).first()[0]
+    assert len(history.losses) == 40 and history.losses[-1] == pytest.approx(error)
+    assert history.losses[-1] < history.losses[0] < rows.agg(F.stddev_pop("y")).first()[0]
+    assert [f for f, _, _ in history.gains] == ["x", "flag"] and all(g > 0 and n > 0 for _, g, n in history.gains)
+    # A single whole tree saves exactly what its splits gain.
+    _, one = boost_cells(rows, ["x", "flag"], "y", n_iter=1, max_depth=3, first_rate=1.0)
+    saved = 4000 * (rows.agg(F.var_pop("y")).first()[0] - one.losses[0] ** 2)
+    assert sum(g * n for _, g, n in one.gains) == pytest.approx(saved)
