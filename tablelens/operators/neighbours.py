@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tablelens.operators.relational import top_k_per_group
 from tablelens.session import cut_lineage, ship_package
 
-BOX_ROWS = 20_000        # rows of a box, or of a part of one, that a task compares at once
+BOX_ROWS = 20_000        # most rows of a box, or of a part of one, that a task compares at once
+FEW_ROWS = 1_000         # boxes with fewer rows save less than the further rounds cost
 MAX_BOXES = 4096         # beyond it boxes grow, and are read in parts
 SAMPLE_ROWS = 100_000    # rows that decide where to cut; they have no influence on results
 WIDEN = 8                # a round looks into this many times the boxes of the one before
@@ -60,6 +61,11 @@ class SpaceCuts:
             node = below
 
 
+def box_count(n_rows: int, most: int = BOX_ROWS) -> int:
+    """How many boxes to mark off. A query is compared with all boxes and all rows of some, so both grow alike."""
+    return min(MAX_BOXES, math.ceil(n_rows / min(most, max(FEW_ROWS, math.isqrt(n_rows)))))
+
+
 def box_gaps(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Squared distance from each point to each box. Added up column by column as
     distances to rows are, so rounding never puts a box beyond a row that it holds."""
@@ -106,7 +112,7 @@ def nearest_rows(queries: DataFrame, query_id: str, rows: DataFrame, cols: list[
     rows = rows.select(*[F.col(c).cast("double").alias(x) for c, x in zip(cols, coords)], *order)
 
     n_rows = rows.count()
-    n_boxes = min(MAX_BOXES, math.ceil(n_rows / box_rows))
+    n_boxes = box_count(n_rows, box_rows)
     sample = np.zeros((0, len(cols)))
     if n_boxes > 1:
         sample = rows.select(*coords).sample(min(1.0, SAMPLE_ROWS / n_rows), seed=52).toPandas().to_numpy()
@@ -132,10 +138,16 @@ def nearest_rows(queries: DataFrame, query_id: str, rows: DataFrame, cols: list[
                 for start in range(0, len(batch), at_once):
                     part = batch.iloc[start:start + at_once]
                     gaps = box_gaps(part[cols].to_numpy(float), low, high)
-                    nearest = np.argsort(gaps, axis=1, kind="stable")[:, seen:seen + step]
-                    reach = part["_reach"].to_numpy(float)[:, None]
-                    q, b = np.nonzero(np.take_along_axis(gaps, nearest, 1) <= reach)
-                    yield part.iloc[q].drop(columns="_reach").assign(_box=ids[nearest[q, b]])
+                    if seen:
+                        # Only boxes within reach are put in order.
+                        q, b = np.nonzero(gaps <= part["_reach"].to_numpy(float)[:, None])
+                        b = b[np.lexsort((gaps[q, b], q))]
+                        place = np.arange(len(q)) - np.searchsorted(q, q)
+                        due = (place >= seen) & (place < seen + step)
+                        q, b = q[due], b[due]
+                    else:
+                        q, b = np.arange(len(part)), gaps.argmin(1)
+                    yield part.iloc[q].drop(columns="_reach").assign(_box=ids[b])
         return look
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablelens.operators.neighbours import SpaceCuts, box_gaps, nearest_rows
+from tablelens.operators.neighbours import SpaceCuts, box_count, box_gaps, nearest_rows
 
 
 def _nearest(spark, queries, rows, k, box_rows):
@@ -45,3 +45,9 @@ def test_a_query_far_from_other_boxes_leaves_them_unread():
     assert len(set(box)) == 8 and np.bincount(box)[box].tolist() == [25] * 200
     low, high = (np.array([[f(points[box == b])] for b in sorted(set(box))]) for f in (np.min, np.max))
     assert (box_gaps(np.array([[3.0]]), low, high) <= 4.0).sum() == 1
+
+
+def test_boxes_and_their_rows_grow_alike():
+    # Four times the rows: twice the boxes, of twice the rows.
+    assert [box_count(n) for n in (0, 500, 1_000_000, 4_000_000)] == [0, 1, 1000, 2000]
+    assert box_count(1_000_000, 100) == 4096
